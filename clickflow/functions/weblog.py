@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One well-formed combined-log line, single spaces only, nothing after:
@@ -39,41 +39,50 @@ def clf_time_from_fields(fields: Column) -> Column:
     )
 
 
-def parse_access_line(line: Column | str) -> Column:
-    """Struct of the typed fields of a well-formed access line.
+HIT_FIELDS = [
+    "valid", "client_ip", "user_name", "ts", "method", "target", "protocol",
+    "status", "bytes", "referrer", "agent",
+]
 
-    ``valid`` is false (and every other field null) when the line does not
-    match :data:`ACCESS_LINE_PATTERN` or its time is not a real date.  The
-    line is matched twice in all: once to test it and once to rewrite its
-    eleven groups into a NUL-separated list, which is then split.
+
+def parse_access_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add the typed fields of well-formed access lines to ``df``.
+
+    Adds ``valid`` (false when the line does not match
+    :data:`ACCESS_LINE_PATTERN` or its time is not a real date) and
+    ``client_ip, user_name, ts, method, target, protocol, status, bytes,
+    referrer, agent``, all null on invalid lines.  The pattern runs once per
+    line: it rewrites a matching line into its eleven groups separated by
+    NUL (a line that does not match comes back unchanged), and the staged
+    projections keep Spark from evaluating the rewrite once per field.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    matched = F.coalesce(line.rlike(ACCESS_LINE_PATTERN), F.lit(False))
-    groups = F.when(
-        matched,
-        F.split(F.regexp_replace(line, ACCESS_LINE_PATTERN, _GROUPS), _GROUP_SEP, -1),
-    )
+    keep = [c for c in df.columns]
+    rewritten = F.regexp_replace(F.col(line), ACCESS_LINE_PATTERN, _GROUPS)
+    step1 = df.select(*keep, rewritten.alias("_r"))
+    matched = F.coalesce(F.col("_r") != F.col(line), F.lit(False))
+    step2 = step1.select(*keep, F.when(matched, F.split(F.col("_r"), _GROUP_SEP, -1)).alias("_g"))
 
     def g(i: int) -> Column:
-        return F.get(groups, i - 1)
+        return F.get(F.col("_g"), i - 1)
 
-    ts = clf_time_utc(g(4))
-    valid = matched & ts.isNotNull()
-    has_tail = line.endswith('"')
+    step3 = step2.select(*keep, "_g", clf_time_utc(g(4)).alias("_ts"))
+    valid = F.col("_ts").isNotNull()
+    has_tail = F.col(line).endswith('"')
 
-    def keep(c: Column) -> Column:
+    def k(c: Column) -> Column:
         return F.when(valid, c)
 
-    return F.struct(
+    return step3.select(
+        *keep,
         valid.alias("valid"),
-        keep(g(1)).alias("client_ip"),
-        keep(g(3)).alias("user_name"),
-        keep(ts).alias("ts"),
-        keep(g(5)).alias("method"),
-        keep(g(6)).alias("target"),
-        keep(g(7)).alias("protocol"),
-        keep(g(8).try_cast("int")).alias("status"),
-        keep(F.when(g(9) != "-", g(9).try_cast("bigint"))).alias("bytes"),
-        keep(F.when(has_tail, g(10))).alias("referrer"),
-        keep(F.when(has_tail, g(11))).alias("agent"),
+        k(g(1)).alias("client_ip"),
+        k(g(3)).alias("user_name"),
+        F.col("_ts").alias("ts"),
+        k(g(5)).alias("method"),
+        k(g(6)).alias("target"),
+        k(g(7)).alias("protocol"),
+        k(g(8).try_cast("int")).alias("status"),
+        k(F.when(g(9) != "-", g(9).try_cast("bigint"))).alias("bytes"),
+        k(F.when(has_tail, g(10))).alias("referrer"),
+        k(F.when(has_tail, g(11))).alias("agent"),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def register_upper(spark: SparkSession, name: str = "to_upper") -> str:
@@ -21,7 +22,7 @@ def register_upper(spark: SparkSession, name: str = "to_upper") -> str:
     return name
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def mean_udaf(partial_sum: pd.Series, partial_count: pd.Series) -> float:
     """Merge (sum, count) partial states and finish the mean; null for no values."""
     n = int(partial_count.fillna(0).sum())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.text import concat_label, split_fields
-from clickflow.functions.weblog import clf_time_from_fields, parse_access_line
+from clickflow.functions.weblog import clf_time_from_fields, parse_access_lines
 from clickflow.operators.partitioning import partition_profile, repartition_by_key
 from clickflow.operators.topk import top_k, top_n_per_group
 from clickflow.session import run_dir
@@ -49,9 +49,7 @@ def access_fields(lines: DataFrame, *extra: str) -> DataFrame:
 
 def parsed_hits(lines: DataFrame) -> DataFrame:
     """Every row with its parse: ``valid`` plus the typed hit columns."""
-    return lines.select(
-        "file_name", "line_no", "server", "line", parse_access_line(F.col("line")).alias("_h")
-    ).select("file_name", "line_no", "server", "line", "_h.*")
+    return parse_access_lines(lines.select("file_name", "line_no", "server", "line"))
 
 
 def distinct_hits(lines: DataFrame) -> DataFrame:
