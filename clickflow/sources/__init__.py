@@ -1,14 +1,14 @@
 """Readers and writers: Parquet tables, text/JSON/delimited files, JDBC, catalog tables."""
 
 from clickflow.sources.tables import read_table, stream_table, table_path
-from clickflow.sources.files import scan_text, scan_json_lines, infer_json_schema, scan_delimited, apply_schema
+from clickflow.sources.files import sql_over_views, scan_text, scan_json_lines, infer_json_schema, scan_delimited, apply_schema
 from clickflow.sources.sinks import sink_text, read_pair_lines
 from clickflow.sources.jdbc import scan_jdbc, sink_jdbc_append
 from clickflow.sources.catalog import table_create, table_load_overwrite
 
 __all__ = [
     "read_table", "stream_table", "table_path",
-    "scan_text", "scan_json_lines", "infer_json_schema", "scan_delimited", "apply_schema",
+    "sql_over_views", "scan_text", "scan_json_lines", "infer_json_schema", "scan_delimited", "apply_schema",
     "sink_text", "read_pair_lines",
     "scan_jdbc", "sink_jdbc_append",
     "table_create", "table_load_overwrite",

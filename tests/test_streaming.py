@@ -114,3 +114,13 @@ def test_running_counts_equal_batch_counts(spark, scratch):
     got = count_stream(spark, running_counts(words), f"{scratch}/job", ["word"])
     batch = running_counts(word_events(spark.read.schema(SCHEMA).parquet(f"{scratch}/in"), "value"))
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_custom_state_matches_native_running_counts(spark, scratch):
+    from clickflow.streaming.state import COUNT_OUTPUT, COUNT_STATE, add_counts, stream_update_state
+
+    g5_input(spark, f"{scratch}/in")
+    words = word_events(stream(spark, f"{scratch}/in"), "value")
+    custom = stream_update_state(words, ["word"], add_counts, COUNT_STATE, COUNT_OUTPUT)
+    got = count_stream(spark, custom, f"{scratch}/job", ["word"])
+    assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 2, "c": 2}
