@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.once import compute_once
+
 # One well-formed combined-log line, single spaces only, nothing after:
 # ip ident user [dd/Mon/yyyy:HH:MM:SS +hhmm] "method target protocol" status bytes
 # optionally followed by "referrer" "agent".  Free-text classes also exclude
@@ -53,19 +55,19 @@ def parse_access_lines(df: DataFrame, line: str = "line") -> DataFrame:
     ``client_ip, user_name, ts, method, target, protocol, status, bytes,
     referrer, agent``, all null on invalid lines.  The pattern runs once per
     line: it rewrites a matching line into its eleven groups separated by
-    NUL (a line that does not match comes back unchanged), and the staged
-    projections keep Spark from evaluating the rewrite once per field.
+    NUL (a line that does not match comes back unchanged); the rewrite, its
+    split and the time are each computed once per line, even under filters.
     """
     keep = [c for c in df.columns]
     rewritten = F.regexp_replace(F.col(line), ACCESS_LINE_PATTERN, _GROUPS)
-    step1 = df.select(*keep, rewritten.alias("_r"))
+    step1 = compute_once(df, _r=rewritten)
     matched = F.coalesce(F.col("_r") != F.col(line), F.lit(False))
-    step2 = step1.select(*keep, F.when(matched, F.split(F.col("_r"), _GROUP_SEP, -1)).alias("_g"))
+    step2 = compute_once(step1, _g=F.when(matched, F.split(F.col("_r"), _GROUP_SEP, -1)))
 
     def g(i: int) -> Column:
         return F.get(F.col("_g"), i - 1)
 
-    step3 = step2.select(*keep, "_g", clf_time_utc(g(4)).alias("_ts"))
+    step3 = compute_once(step2, _ts=clf_time_utc(g(4)))
     valid = F.col("_ts").isNotNull()
     has_tail = F.col(line).endswith('"')
 

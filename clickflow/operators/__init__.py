@@ -7,6 +7,7 @@ from clickflow.operators.windows import (
     window_first_value, window_last_value, window_lag, window_lead,
     window_partition_agg, window_global_agg, global_row_number,
 )
+from clickflow.operators.once import compute_once
 from clickflow.operators.partitioning import repartition_by_key, partition_profile
 from clickflow.operators.udfs import register_upper, register_mean, mean_udaf
 
@@ -16,6 +17,6 @@ __all__ = [
     "ordered_window", "window_rank", "window_row_number", "window_dense_rank", "window_running",
     "window_first_value", "window_last_value", "window_lag", "window_lead",
     "window_partition_agg", "window_global_agg", "global_row_number",
-    "repartition_by_key", "partition_profile",
+    "compute_once", "repartition_by_key", "partition_profile",
     "register_upper", "register_mean", "mean_udaf",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.udfs import register_mean
-from clickflow.plans.scores import integer_member, json_object, string_member
+from clickflow.plans.scores import integer_member, parsed_objects, string_member
 from clickflow.sources.tables import read_table
 
 # Mean salary over all employees: native (sum, count) states per input
@@ -36,8 +36,7 @@ FROM counts c JOIN means m ON c.dept <=> m.dept
 
 def employee_rows(lines: DataFrame) -> DataFrame:
     """Employees from JSON object lines: ``dept`` string and integer ``salary`` (null otherwise)."""
-    v = json_object(F.col("line"))
-    return lines.select(v.alias("_v")).where(F.col("_v").isNotNull()).select(
+    return parsed_objects(lines).select(
         integer_member(F.col("_v"), "id").alias("id"),
         string_member(F.col("_v"), "name").alias("name"),
         string_member(F.col("_v"), "dept").alias("dept"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.operators.rangejoin import bounded_broadcast
+from clickflow.operators.once import compute_once
 from clickflow.operators.windows import (
     global_row_number, window_global_agg, window_lag, window_lead, window_row_number,
 )
@@ -54,10 +54,15 @@ def string_member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
 
+def parsed_objects(lines: DataFrame) -> DataFrame:
+    """Lines that are JSON objects, parsed once into variant column ``_v``."""
+    parsed = compute_once(lines.select("line"), _v=F.try_parse_json(F.col("line")))
+    return parsed.where(F.schema_of_variant("_v").startswith("OBJECT")).select("_v")
+
+
 def score_objects(lines: DataFrame) -> DataFrame:
     """Lines that are JSON objects, as ``(clazz, name, score)`` with non-integers null."""
-    v = json_object(F.col("line"))
-    return lines.select(v.alias("_v")).where(F.col("_v").isNotNull()).select(
+    return parsed_objects(lines).select(
         integer_member(F.col("_v"), "clazz").alias("clazz"),
         string_member(F.col("_v"), "name").alias("name"),
         integer_member(F.col("_v"), "score").alias("score"),
@@ -93,8 +98,14 @@ def peer_stats(rows: DataFrame) -> DataFrame:
 
 
 def with_peer_stat(rows: DataFrame, stat: str) -> DataFrame:
-    """Every score row with one peer statistic joined on (clazz, score)."""
-    stats, _ = bounded_broadcast(peer_stats(rows).select("clazz", "score", stat))
+    """Every score row with one peer statistic joined on (clazz, score).
+
+    The statistics have one row per (clazz, score), a size known only after
+    aggregating, so the join strategy is left to adaptive execution: it
+    broadcasts the statistics when their shuffle output is small and
+    otherwise keeps a shuffle join, splitting a skewed (clazz, score) key.
+    """
+    stats = peer_stats(rows).select("clazz", "score", stat)
     return rows.join(stats, ["clazz", "score"]).select(*SCORE_COLUMNS, stat)
 
 
@@ -116,13 +127,16 @@ def class_extremes(rows: DataFrame) -> DataFrame:
 
 
 def class_aggregates(rows: DataFrame) -> DataFrame:
-    """Every score row with its class's row count, maximum and mean."""
+    """Every score row with its class's row count, maximum and mean.
+
+    A grouped aggregate joined back (strategy chosen at run time from the
+    aggregate's real size) instead of a window over each whole class.
+    """
     per_class = rows.groupBy("clazz").agg(
         F.count(F.lit(1)).alias("class_rows"), F.max("score").alias("class_max"),
         F.avg("score").cast("double").alias("class_avg"),
     )
-    small, _ = bounded_broadcast(per_class)
-    return rows.join(small, "clazz").select(*SCORE_COLUMNS, "class_rows", "class_max", "class_avg")
+    return rows.join(per_class, "clazz").select(*SCORE_COLUMNS, "class_rows", "class_max", "class_avg")
 
 
 # --- jobs over the score_json table ---------------------------------------
@@ -196,14 +210,12 @@ def score_lead(spark: SparkSession, base: str) -> DataFrame:
 
 def score_first_value(spark: SparkSession, base: str) -> DataFrame:
     rows = _rows(spark, base)
-    ends, _ = bounded_broadcast(class_extremes(rows).select("clazz", "top_name"))
-    return rows.join(ends, "clazz").select(*SCORE_COLUMNS, "top_name")
+    return rows.join(class_extremes(rows).select("clazz", "top_name"), "clazz").select(*SCORE_COLUMNS, "top_name")
 
 
 def score_last_value(spark: SparkSession, base: str) -> DataFrame:
     rows = _rows(spark, base)
-    ends, _ = bounded_broadcast(class_extremes(rows).select("clazz", "bottom_name"))
-    return rows.join(ends, "clazz").select(*SCORE_COLUMNS, "bottom_name")
+    return rows.join(class_extremes(rows).select("clazz", "bottom_name"), "clazz").select(*SCORE_COLUMNS, "bottom_name")
 
 
 def score_table_aggregates(spark: SparkSession, base: str) -> DataFrame:
