@@ -15,10 +15,12 @@ def repartition_by_key(df: DataFrame, n: int, key: str) -> DataFrame:
     return df.repartition(n, F.col(key))
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
+def partition_profile(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per partition ``(partition_id, rows)``: a skew report.
 
-    Counted with a partial aggregate in the tasks that hold the partitions,
-    so only one row per partition moves.
+    With ``weight`` each row counts as that many rows (for pre-counted
+    input).  Counted with a partial aggregate in the tasks that hold the
+    partitions, so only one row per partition moves.
     """
-    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+    amount = F.sum(F.col(weight)).cast("bigint") if weight else F.count(F.lit(1))
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(amount.alias("rows"))

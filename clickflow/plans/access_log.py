@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import concat_label, split_fields
 from clickflow.functions.weblog import clf_time_from_fields, parse_access_lines
+from clickflow.operators.once import compute_once
 from clickflow.operators.partitioning import partition_profile, repartition_by_key
 from clickflow.operators.topk import top_k, top_n_per_group
 from clickflow.session import run_dir
@@ -42,9 +43,12 @@ def utc_hour(ts) -> F.Column:
 
 
 def access_fields(lines: DataFrame, *extra: str) -> DataFrame:
-    """Each line with its space-split fields in ``_f`` and their count in ``_n``."""
-    f = split_fields(F.col("line"), " ")
-    return lines.select(*extra, f.alias("_f")).select(*extra, "_f", F.size("_f").alias("_n"))
+    """Each line with its space-split fields in ``_f`` and their count in ``_n``.
+
+    The split runs once per line even though later filters test ``_n``.
+    """
+    split = compute_once(lines.select(*extra, "line"), _f=split_fields(F.col("line"), " "))
+    return split.select(*extra, "_f", F.size("_f").alias("_n"))
 
 
 def parsed_hits(lines: DataFrame) -> DataFrame:
@@ -161,6 +165,27 @@ def unique_visitors_approx(lines: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
+# Scheme, optional user info, then the host of a URL, as written.
+URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def referrer_hosts(lines: DataFrame) -> DataFrame:
+    """Hits per referring host over lines with more than 10 fields.
+
+    The host is taken from the quoted referrer URL as written (case kept);
+    ``"-"`` stays ``-`` and a referrer that is not a URL has a null host.
+    """
+    f = access_fields(lines)
+    referrer = F.regexp_replace(F.get("_f", 10), r'^"|"$', "")
+    host = F.when(referrer == "-", F.lit("-")).otherwise(
+        F.nullif(F.regexp_extract(referrer, URL_HOST, 1), F.lit(""))
+    )
+    return (
+        f.where(F.col("_n") > 10).select(host.alias("host"))
+        .groupBy("host").agg(F.count(F.lit(1)).alias("hits"))
+    )
+
+
 # --- hit reports -----------------------------------------------------------
 
 def daily_views(lines: DataFrame) -> DataFrame:
@@ -177,6 +202,15 @@ def hourly_server_hits(lines: DataFrame) -> DataFrame:
     )
 
 
+def hourly_status_classes(lines: DataFrame) -> DataFrame:
+    """Hits per UTC hour and status class (``2xx`` ... ``5xx``) over distinct well-formed hits."""
+    hits = distinct_hits(lines)
+    status_class = F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx"))
+    return hits.groupBy(utc_hour(F.col("ts")).alias("hour"), status_class.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+
+
 def daily_visitors_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct clients per UTC day over well-formed lines (~0.8% error)."""
     hits = parsed_hits(lines).where("valid")
@@ -248,6 +282,16 @@ def page_unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
     return unique_visitors_approx(_lines(spark, base))
 
 
+def referrer_domain_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Hits per referring host: which sites send traffic, whatever the page."""
+    return referrer_hosts(_lines(spark, base))
+
+
+def hourly_status_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Hits per UTC hour and status class, for error-rate monitoring."""
+    return hourly_status_classes(_lines(spark, base))
+
+
 def daily_page_views(spark: SparkSession, base: str) -> DataFrame:
     return daily_views(_lines(spark, base))
 
@@ -265,7 +309,19 @@ def access_log_load(spark: SparkSession, base: str) -> DataFrame:
     return load_hits(_lines(spark, base), run_dir(spark, "access_log_load"))
 
 
+def server_partition_profile(lines: DataFrame, n: int = 3) -> DataFrame:
+    """Rows per partition when the log is hash-partitioned by server into ``n`` parts.
+
+    A row's partition depends only on its server, so rows are first counted
+    per server (map-side) and the per-server counts are what get
+    repartitioned: the same placement as moving every row, without
+    shuffling the log itself.
+    """
+    per_server = lines.groupBy("server").agg(F.count(F.lit(1)).alias("_n"))
+    spread = repartition_by_key(per_server, n, "server")
+    return partition_profile(spread, weight="_n").select(F.col("partition_id").cast("int"), "rows")
+
+
 def key_partition_profile(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Rows per partition after hash-partitioning the log by server into ``n`` parts."""
-    spread = repartition_by_key(_lines(spark, base).select("server"), n, "server")
-    return partition_profile(spread).select(F.col("partition_id").cast("int"), "rows")
+    return server_partition_profile(_lines(spark, base), n)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.net import ipv4_to_long
 from clickflow.functions.text import split_fields
+from clickflow.operators.once import compute_once
 from clickflow.operators.rangejoin import DEFAULT_BIN_BITS, range_join, range_join_next
 from clickflow.session import run_dir
 from clickflow.sources.tables import read_table
@@ -171,6 +172,24 @@ def client_ranges(access_lines: DataFrame, range_lines: DataFrame) -> DataFrame:
     return joined.select("client_ip", "ip_long", "ip_start", "ip_end", "longitude", "latitude")
 
 
+def views_by_client_location(access_lines: DataFrame, range_lines: DataFrame) -> DataFrame:
+    """Page views (lines with at least 7 fields) per location of the client address.
+
+    Views are counted per address first, so the join sees one row per
+    distinct client.  Views from invalid or unlocated addresses form one row
+    with null longitude and latitude.
+    """
+    f = split_fields(F.col("line"), " ")
+    per_ip = (
+        compute_once(access_lines.select("line"), _f=f)
+        .where(F.size("_f") >= 7)
+        .select(ipv4_to_long(F.get("_f", 0)).alias("ip_long"))
+        .groupBy("ip_long").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = range_join(per_ip, _location(usable_ranges(range_lines)), "ip_long", "ip_start", "ip_end", "left")
+    return joined.groupBy("longitude", "latitude").agg(F.sum("_n").alias("views"))
+
+
 # --- jobs over the tables --------------------------------------------------
 
 def ip_range_load(spark: SparkSession, base: str) -> DataFrame:
@@ -195,3 +214,8 @@ def views_per_location(spark: SparkSession, base: str) -> DataFrame:
 
 def access_client_ranges(spark: SparkSession, base: str) -> DataFrame:
     return client_ranges(read_table(spark, base, "access_lines"), read_table(spark, base, "ip_ranges"))
+
+
+def access_location_views(spark: SparkSession, base: str) -> DataFrame:
+    """Page views per client location of the web access log."""
+    return views_by_client_location(read_table(spark, base, "access_lines"), read_table(spark, base, "ip_ranges"))
