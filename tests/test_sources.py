@@ -77,3 +77,15 @@ def test_json_schema_inference_and_scan(spark):
     parsed = scan_json_lines(objects)
     assert dict(parsed.dtypes)["clazz"] == "bigint"
     assert sorted(r.clazz for r in parsed.collect()) == [1, 2, 3]
+
+
+def test_json_schema_inference_mixed_kinds_are_strings(spark):
+    lines = spark.createDataFrame([
+        ('{"a": 1, "b": 1.5, "c": true, "d": 1, "e": {"x": 1}}',),
+        ('{"a": 2, "b": 2.25, "c": false, "d": "one", "e": null}',),
+        ('{"a": null, "b": 3.0, "f": null}',),
+        ('{"g": 1}',), ('{"g": 2.5}',),
+    ], "line string")
+    kinds = {r.column_name: r.data_type for r in infer_json_schema(lines).collect()}
+    assert kinds == {"a": "BIGINT", "b": "DOUBLE", "c": "BOOLEAN", "d": "STRING", "e": "STRING",
+                     "f": "STRING", "g": "STRING"}
