@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df`` with ``columns`` added, each evaluated once per row."""
-    packed = F.struct(*[F.col(c) for c in df.columns], *[expr.alias(name) for name, expr in columns.items()])
-    return df.select(F.inline(F.array(packed)))
+    """``df`` with ``columns`` added, each evaluated once per row.
+
+    Existing columns pass beside the generator, so unused ones are still
+    pruned from the scan and filters on them still reach it.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(packed)))

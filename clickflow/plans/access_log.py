@@ -56,10 +56,16 @@ def parsed_hits(lines: DataFrame) -> DataFrame:
     return parse_access_lines(lines.select("file_name", "line_no", "server", "line"))
 
 
-def distinct_hits(lines: DataFrame) -> DataFrame:
-    """Well-formed hits, one per (file_name, line_no) even if a chunk was shipped twice."""
-    once = lines.dropDuplicates(["file_name", "line_no"])
-    return parsed_hits(once).where("valid").select(*HIT_COLUMNS)
+def distinct_hits(lines: DataFrame, *columns: F.Column) -> DataFrame:
+    """Well-formed hits with ``columns``, one per (file_name, line_no).
+
+    Rows sharing (file_name, line_no) are whole copies, so their parsed
+    fields agree and a ``distinct`` on (file_name, line_no) plus the derived
+    columns keeps one of them.  Lines are parsed before the shuffle, and
+    only the key and the requested fields move, through a hash aggregate.
+    """
+    hits = parsed_hits(lines).where("valid")
+    return hits.select("file_name", "line_no", *columns).distinct()
 
 
 # --- field reports ---------------------------------------------------------
@@ -190,23 +196,23 @@ def referrer_hosts(lines: DataFrame) -> DataFrame:
 
 def daily_views(lines: DataFrame) -> DataFrame:
     """Views per UTC day and request target over distinct well-formed hits."""
-    hits = distinct_hits(lines)
-    return hits.groupBy(utc_day(F.col("ts")).alias("day"), "target").agg(F.count(F.lit(1)).alias("views"))
+    hits = distinct_hits(lines, utc_day(F.col("ts")).alias("day"), F.col("target"))
+    return hits.groupBy("day", "target").agg(F.count(F.lit(1)).alias("views"))
 
 
 def hourly_server_hits(lines: DataFrame) -> DataFrame:
     """Hits and bytes per server and UTC hour over distinct well-formed hits."""
-    hits = distinct_hits(lines)
-    return hits.groupBy("server", utc_hour(F.col("ts")).alias("hour")).agg(
+    hits = distinct_hits(lines, F.col("server"), utc_hour(F.col("ts")).alias("hour"), F.col("bytes"))
+    return hits.groupBy("server", "hour").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("bytes").alias("bytes")
     )
 
 
 def hourly_status_classes(lines: DataFrame) -> DataFrame:
     """Hits per UTC hour and status class (``2xx`` ... ``5xx``) over distinct well-formed hits."""
-    hits = distinct_hits(lines)
     status_class = F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx"))
-    return hits.groupBy(utc_hour(F.col("ts")).alias("hour"), status_class.alias("status_class")).agg(
+    hits = distinct_hits(lines, utc_hour(F.col("ts")).alias("hour"), status_class.alias("status_class"))
+    return hits.groupBy("hour", "status_class").agg(
         F.count(F.lit(1)).alias("hits")
     )
 
@@ -231,7 +237,7 @@ def load_hits(lines: DataFrame, out: str) -> DataFrame:
     of row, partitioned by ``valid``: typed columns for well-formed lines,
     ``file_name, line_no, line`` for the rest.  Returns the typed table.
     """
-    once = lines.dropDuplicates(["file_name", "line_no"])
+    once = lines.select("file_name", "line_no", "server", "line").distinct()
     parsed = parsed_hits(once).withColumn("line", F.when(~F.col("valid"), F.col("line")))
     parsed.write.mode("errorifexists").partitionBy("valid").parquet(out)
     stored = parsed.sparkSession.read.parquet(out)
