@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.net import ipv4_to_long
+from clickflow.operators.once import compute_once
 from clickflow.operators.rangejoin import range_join
 from clickflow.plans.access_log import access_fields, logged_day
 from clickflow.plans.geo import usable_ranges
@@ -29,10 +30,9 @@ def stream_page_views(lines: DataFrame) -> DataFrame:
 
 def daily_referrer_hits(lines: DataFrame) -> DataFrame:
     """Hits per (UTC day of logged time, raw referrer) over lines with more than 10 fields."""
-    f = access_fields(lines)
+    f = compute_once(access_fields(lines).where(F.col("_n") > 10), day=logged_day(F.col("_f")))
     return (
-        f.where(F.col("_n") > 10)
-        .select(logged_day(F.col("_f")).alias("day"), F.get("_f", 10).alias("referrer"))
+        f.select("day", F.get("_f", 10).alias("referrer"))
         .where(F.col("day").isNotNull())
         .groupBy("day", "referrer").agg(F.count(F.lit(1)).alias("hits"))
     )
@@ -46,13 +46,19 @@ def rank_days(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def daily_visitor_estimates(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per UTC day of logged time (HyperLogLog++ state)."""
+def daily_visitor_estimates(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct clients per UTC day of logged time.
+
+    The state per day is one compact HLL sketch (``2**lg_k`` registers at
+    most, about 0.8% relative standard error for ``lg_k=14``), merged across
+    micro-batches; late lines update their day's sketch.
+    """
     f = access_fields(lines)
+    days = compute_once(f, day=logged_day(F.col("_f")))
     return (
-        f.select(logged_day(F.col("_f")).alias("day"), F.get("_f", 0).alias("client"))
+        days.select("day", F.get("_f", 0).alias("client"))
         .where(F.col("day").isNotNull())
-        .groupBy("day").agg(F.approx_count_distinct("client", rsd).alias("visitors_est"))
+        .groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_k)).alias("visitors_est"))
     )
 
 
