@@ -150,3 +150,41 @@ def test_mean_merges_partial_sums_and_counts(spark):
 def test_registered_upper_is_callable_from_sql(spark):
     register_upper(spark, "to_upper")
     assert spark.sql("SELECT to_upper('straße') AS u, to_upper(CAST(NULL AS STRING)) AS n").first() == ("STRASSE", None)
+
+
+def test_window_helpers_follow_sql_default_frame(spark):
+    from clickflow.operators import (
+        window_dense_rank, window_first_value, window_lag, window_last_value, window_lead, window_rank,
+        window_row_number, window_running,
+    )
+    from clickflow.plans.scores import class_extremes, peer_stats
+
+    # Scores with ties and a null name, in two classes.
+    rows = [(1, "a", 80), (1, "b", 78), (1, "c", 95), (1, None, 95), (2, "d", 74), (2, "e", 92),
+            (3, "f", 99), (3, "g", 99), (3, "h", 45), (3, "i", 55), (3, "j", 78), (3, "j", 78)]
+    df = spark.createDataFrame(rows, "clazz long, name string, score long")
+    desc = [F.col("score").desc()]
+    by_name = [F.col("score").desc(), F.col("name").asc_nulls_first()]
+    out = window_rank(df, ["clazz"], desc)
+    out = window_dense_rank(out, ["clazz"], desc)
+    out = window_running(out, ["clazz"], desc, F.count(F.lit(1)), "running_count")
+    out = window_running(out, ["clazz"], desc, F.sum("score"), "running_sum")
+    out = window_running(out, ["clazz"], desc, F.max("score"), "running_max")
+    out = window_running(out, ["clazz"], desc, F.min("score"), "running_min")
+    out = window_first_value(out, ["clazz"], by_name, "name", "top_name")
+    out = window_last_value(out, ["clazz"], by_name, "name", "bottom_name")
+    out = window_lag(out, ["clazz"], by_name, "score", "prev", 1, -1)
+    out = window_lead(out, ["clazz"], by_name, "score", "next", 1, -1)
+    out = window_row_number(out, ["clazz"], by_name)
+    got = {(r.clazz, r.name, r.score): r for r in out.collect()}
+
+    stats = {(r.clazz, r.score): r for r in peer_stats(df).collect()}
+    ends = {r.clazz: r for r in class_extremes(df).collect()}
+    for (clazz, name, score), r in got.items():
+        s = stats[(clazz, score)]
+        assert (r.rank, r.dense_rank, r.running_count, r.running_sum, r.running_max, r.running_min) == (
+            s.rank, s.dense_rank, s.running_count, s.running_sum, s.running_max, s.running_min)
+        assert (r.top_name, r.bottom_name) == (ends[clazz].top_name, ends[clazz].bottom_name)
+    assert got[(1, None, 95)].top_name is None and got[(1, None, 95)].prev == -1
+    assert got[(1, "c", 95)].prev == 95 and got[(3, "h", 45)].next == -1
+    assert sorted(r.row_number for r in out.collect() if r.clazz == 3) == [1, 2, 3, 4, 5, 6]
