@@ -1,8 +1,9 @@
 """Window-function helpers: ranks, running aggregates, offsets, whole-group values.
 
-Every window here is partitioned by the caller's keys, except
-:func:`global_row_number` and :func:`window_global_agg`, which avoid a
-one-partition window on purpose.  With an ordering and no explicit frame the
+Every window here is partitioned by the caller's keys.
+:func:`row_number_within`, :func:`global_row_number`, :func:`shifted_within`
+and :func:`window_global_agg` compute the same values without a window, so
+that no group (or whole table) has to be sorted by a single task.  With an ordering and no explicit frame the
 SQL default applies: ``RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW``, so
 rows with equal order values (peers) share running values.
 """
@@ -70,32 +71,54 @@ def window_global_agg(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     return df.crossJoin(F.broadcast(totals))
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position of every row in ``order`` over the whole table.
-
-    A global sort range-partitions the rows and is checkpointed to the
-    shared folder, so every later pass sees the same partitions.  Each
-    partition numbers its rows locally; per-partition counts (one row per
-    partition) give the offsets.  No step moves the table into one task.
-    Rows that tie on every ``order`` column may take their positions in
-    either order.
+def row_number_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
+    """1-based position of every row in ``order`` within its ``keys`` group (the whole table if none).
+
+    Same result as ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``,
+    but no group is ever sorted by one task: a global sort on (keys, order)
+    range-partitions the rows, so a group holding a third of the table spans
+    many partitions.  The sorted rows are checkpointed to the shared folder,
+    so every later pass sees the same partitions.  Each partition numbers its
+    rows; the per-(partition, group) row counts, one row each, give the
+    offsets.  Rows that tie on every ``order`` column may take their
+    positions in either order.
     """
     part = F.spark_partition_id()
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = df.orderBy(*[F.col(k).asc() for k in keys], *order).checkpoint(eager=True)
     local = ordered.select(
         "*",
         part.alias("_part"),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("_local"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("_idx"),
     )
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    spans = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(
+        "_part", *keys, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
+    # One offsets row per (partition, group): adaptive execution broadcasts it
+    # when small and otherwise joins on (partition, group), which is balanced.
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
-        .drop("_part", "_local", "_offset")
+        local.join(offsets, ["_part", *keys])
+        .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + 1)
+        .drop("_part", "_idx", "_offset", "_first")
+    )
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """1-based position of every row in ``order`` over the whole table (see :func:`row_number_within`)."""
+    return row_number_within(df, [], order, name)
+
+
+def shifted_within(numbered: DataFrame, keys: list[str], position: str, value: str, name: str,
+                   offset: int = 1, default=None) -> DataFrame:
+    """``lag`` (positive ``offset``) or ``lead`` (negative) of ``value`` by position within ``keys``.
+
+    An equi-join on (keys, position - offset): positions are unique within a
+    group, so the join keys spread evenly however large a group is.
+    """
+    other = numbered.select(
+        *keys, (F.col(position) + offset).alias(position), F.col(value).alias("_shifted")
     )
+    joined = numbered.join(other, [*keys, position], "left")
+    fill = F.lit(default) if default is not None else F.lit(None)
+    return joined.withColumn(name, F.coalesce(F.col("_shifted"), fill)).drop("_shifted")

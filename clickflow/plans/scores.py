@@ -7,9 +7,10 @@ Most window results here depend only on a row's (clazz, score): with the SQL
 default frame, rows with equal scores (peers) share their rank and running
 values.  Those jobs aggregate to one row per (clazz, score) first (map-side
 partial counts), compute the window over that small table, and join the
-result back to the rows.  A class holding a third of all rows is then never
-sorted by a single task.  Jobs whose answer depends on row positions
-(row_number, lag, lead) use a window partitioned by class.
+result back to the rows.  Jobs whose answer depends on row positions
+(row_number, lag, lead) number the rows from a range-sorted checkpoint and
+join neighbours on (clazz, position).  Either way a class holding a third of
+all rows is never sorted by a single task.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators.once import compute_once
-from clickflow.operators.windows import (
-    global_row_number, window_global_agg, window_lag, window_lead, window_row_number,
-)
+from clickflow.operators.windows import global_row_number, row_number_within, shifted_within, window_global_agg
 from clickflow.sources.files import infer_json_schema, scan_json_lines
 from clickflow.sources.tables import read_table
 
@@ -193,18 +192,27 @@ def score_running_min(spark: SparkSession, base: str) -> DataFrame:
     return with_peer_stat(_rows(spark, base), "running_min")
 
 
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """Score rows with their 1-based ``row_number`` in :func:`position_order` within the class.
+
+    Computed without a per-class window, so a class holding most rows is
+    still numbered by many tasks.
+    """
+    return row_number_within(rows, ["clazz"], position_order(), "row_number")
+
+
 def score_row_number(spark: SparkSession, base: str) -> DataFrame:
-    rows = window_row_number(_rows(spark, base), ["clazz"], position_order())
+    rows = numbered_rows(_rows(spark, base))
     return rows.select(*SCORE_COLUMNS, F.col("row_number").cast("int"))
 
 
 def score_lag(spark: SparkSession, base: str) -> DataFrame:
-    rows = window_lag(_rows(spark, base), ["clazz"], position_order(), "score", "prev_score", 1, -1)
+    rows = shifted_within(numbered_rows(_rows(spark, base)), ["clazz"], "row_number", "score", "prev_score", 1, -1)
     return rows.select(*SCORE_COLUMNS, F.col("prev_score").cast("bigint"))
 
 
 def score_lead(spark: SparkSession, base: str) -> DataFrame:
-    rows = window_lead(_rows(spark, base), ["clazz"], position_order(), "score", "next_score", 1, -1)
+    rows = shifted_within(numbered_rows(_rows(spark, base)), ["clazz"], "row_number", "score", "next_score", -1, -1)
     return rows.select(*SCORE_COLUMNS, F.col("next_score").cast("bigint"))
 
 

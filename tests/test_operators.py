@@ -188,3 +188,24 @@ def test_window_helpers_follow_sql_default_frame(spark):
     assert got[(1, None, 95)].top_name is None and got[(1, None, 95)].prev == -1
     assert got[(1, "c", 95)].prev == 95 and got[(3, "h", 45)].next == -1
     assert sorted(r.row_number for r in out.collect() if r.clazz == 3) == [1, 2, 3, 4, 5, 6]
+
+
+def test_row_number_within_and_shift_match_windows_with_a_hot_group(spark):
+    from clickflow.operators import row_number_within, shifted_within
+
+    rng = random.Random(5)
+    # Group 0 holds most rows; names repeat so some rows tie completely.
+    rows = [(0 if rng.random() < 0.7 else rng.randint(1, 20), rng.randint(0, 30), rng.choice(["a", "b", None]))
+            for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g long, v long, s string").repartition(9)
+    order = [F.col("v").desc(), F.col("s").asc_nulls_first()]
+    numbered = row_number_within(df, ["g"], order, "rn")
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = df.withColumn("rn", F.row_number().over(w))
+    assert Counter(numbered.collect()) == Counter(expected.select(*numbered.columns).collect())
+    lagged = shifted_within(numbered, ["g"], "rn", "v", "prev", 1, -1)
+    led = shifted_within(numbered, ["g"], "rn", "v", "next", -1, -1)
+    want_lag = Counter((r.g, r.v, r.s, r.prev) for r in df.withColumn("prev", F.lag("v", 1, -1).over(w)).collect())
+    want_lead = Counter((r.g, r.v, r.s, r.next) for r in df.withColumn("next", F.lead("v", 1, -1).over(w)).collect())
+    assert Counter((r.g, r.v, r.s, r.prev) for r in lagged.collect()) == want_lag
+    assert Counter((r.g, r.v, r.s, r.next) for r in led.collect()) == want_lead
