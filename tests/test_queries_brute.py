@@ -7,12 +7,22 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from clickflow.plans import access_log, text
 from clickflow.streaming import access, kafka, wordcounts
 from tests.compare import duck
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def table_dir(request, data_root) -> str:
+    """The smallest scale and the odd-rows copy (repeated rows, null keys and values)."""
+    folder = data_root / request.param
+    if not folder.exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(folder)
+
+
 def _table(base: str, name: str):
     return pq.read_table(Path(base) / f"{name}.parquet").to_pylist()
 
@@ -61,17 +71,17 @@ def test_stream_unique_visitors_approx_within_bounds(spark, medium_dir):
     assert all(_within(est[d], exact[d], 0.05) for d in exact)
 
 
-def test_upper_case_lines_match_python(spark, small_dir):
-    rows = _table(small_dir, "text_lines")
+def test_upper_case_lines_match_python(spark, table_dir):
+    rows = _table(table_dir, "text_lines")
     expected = Counter((r["file_name"], r["line_no"], r["line"].upper()) for r in rows)
-    got = Counter(tuple(r) for r in text.upper_case_lines(spark, small_dir).collect())
+    got = Counter(tuple(r) for r in text.upper_case_lines(spark, table_dir).collect())
     assert got == expected
 
 
-def test_key_partition_profile_laws(spark, small_dir):
-    rows = _table(small_dir, "access_lines")
+def test_key_partition_profile_laws(spark, table_dir):
+    rows = _table(table_dir, "access_lines")
     per_server = Counter(r["server"] for r in rows)
-    profile = access_log.key_partition_profile(spark, small_dir).collect()
+    profile = access_log.key_partition_profile(spark, table_dir).collect()
     assert sum(r.rows for r in profile) == len(rows)
     assert all(0 <= r.partition_id < 3 for r in profile)
     sizes = sorted(per_server.values())
@@ -90,12 +100,12 @@ def _dec(b):
     return None if b is None else b.decode("utf-8", "replace")
 
 
-def test_kafka_record_decode_matches_python(spark, small_dir):
+def test_kafka_record_decode_matches_python(spark, table_dir):
     expected = Counter(
-        (r["topic"], r["partition"], r["offset"], _dec(r["key"]), _dec(r["value"])) for r in _records(small_dir)
+        (r["topic"], r["partition"], r["offset"], _dec(r["key"]), _dec(r["value"])) for r in _records(table_dir)
     )
     got = Counter((r.topic, r.partition, r.offset, r.key, r.value)
-                  for r in kafka.kafka_record_decode(spark, small_dir).collect())
+                  for r in kafka.kafka_record_decode(spark, table_dir).collect())
     assert got == expected
 
 
@@ -109,21 +119,21 @@ def _micros(naive_utc: dt.datetime) -> int:
     return int(naive_utc.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
-def test_kafka_interval_word_count_matches_python(spark, small_dir):
+def test_kafka_interval_word_count_matches_python(spark, table_dir):
     expected = Counter()
-    for r in _records(small_dir):
+    for r in _records(table_dir):
         if r["topic"] == "feed.text" and r["value"] is not None:
             start = _window_start(r["timestamp"], 5)
             for w in _tokens(_dec(r["value"])):
                 expected[(start, w)] += 1
     got = {(_micros(r.window_start), r.word): r["count"]
-           for r in kafka.kafka_interval_word_count(spark, small_dir).collect()}
+           for r in kafka.kafka_interval_word_count(spark, table_dir).collect()}
     assert got == dict(expected)
 
 
-def test_kafka_hot_words_match_python(spark, small_dir):
+def test_kafka_hot_words_match_python(spark, table_dir):
     counts = Counter()
-    for r in _records(small_dir):
+    for r in _records(table_dir):
         if r["topic"] == "feed.search" and r["value"] is not None:
             start = _window_start(r["timestamp"], 5)
             for w in _tokens(_dec(r["value"])):
@@ -137,22 +147,22 @@ def test_kafka_hot_words_match_python(spark, small_dir):
         for pos, (neg, w) in enumerate(sorted(items)[:3], start=1):
             expected.add((start, pos, w, -neg))
     got = {(_micros(r.window_start), r.position, r.word, r["count"])
-           for r in kafka.kafka_hot_words(spark, small_dir).collect()}
+           for r in kafka.kafka_hot_words(spark, table_dir).collect()}
     assert got == expected
 
 
-def test_kafka_receiver_word_count_matches_python(spark, small_dir):
+def test_kafka_receiver_word_count_matches_python(spark, table_dir):
     expected = Counter()
-    for r in _records(small_dir):
+    for r in _records(table_dir):
         if r["topic"] in ("feed.text", "feed.search") and r["value"] is not None:
             expected.update(_tokens(_dec(r["value"])))
-    got = {r.word: r["count"] for r in kafka.kafka_receiver_word_count(spark, small_dir).collect()}
+    got = {r.word: r["count"] for r in kafka.kafka_receiver_word_count(spark, table_dir).collect()}
     assert got == dict(expected)
 
 
-def test_kafka_key_state_matches_python(spark, small_dir):
+def test_kafka_key_state_matches_python(spark, table_dir):
     best, counts = {}, Counter()
-    for r in _records(small_dir):
+    for r in _records(table_dir):
         if r["key"] is None:
             continue
         k = _dec(r["key"])
@@ -160,7 +170,7 @@ def test_kafka_key_state_matches_python(spark, small_dir):
         order = (r["timestamp"], r["topic"], r["partition"], r["offset"])
         if k not in best or order > best[k][0]:
             best[k] = (order, _dec(r["value"]))
-    got = {r.key: (r.records, r.last_timestamp, r.last_value) for r in kafka.kafka_key_state(spark, small_dir).collect()}
+    got = {r.key: (r.records, r.last_timestamp, r.last_value) for r in kafka.kafka_key_state(spark, table_dir).collect()}
     assert set(got) == set(counts)
     for k, (n, ts, value) in got.items():
         assert n == counts[k]
@@ -168,11 +178,11 @@ def test_kafka_key_state_matches_python(spark, small_dir):
         assert ts.replace(tzinfo=best[k][0][0].tzinfo) == best[k][0][0]
 
 
-def test_socket_batch_export_sums_to_running_totals(spark, small_dir):
+def test_socket_batch_export_sums_to_running_totals(spark, table_dir):
     exported = Counter()
-    for r in wordcounts.socket_batch_export(spark, small_dir).collect():
+    for r in wordcounts.socket_batch_export(spark, table_dir).collect():
         exported[r.word] += r["count"]
     expected = Counter()
-    for r in _table(small_dir, "socket_lines"):
+    for r in _table(table_dir, "socket_lines"):
         expected.update(_tokens(r["value"]))
     assert exported == expected
