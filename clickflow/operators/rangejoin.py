@@ -80,14 +80,13 @@ def widen_to_next(
     carry = per_bin.withColumn(
         "_carry", F.max("_bin_max").over(Window.orderBy("_sbin").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_sbin", "_carry")
-    last_start = ranges.agg(F.max(start).alias("_last_start"))
+    last_start = ranges.agg(F.max(start)).scalar()
     return (
         with_prev.join(F.broadcast(carry), "_sbin")
-        .crossJoin(F.broadcast(last_start))
         .withColumn("_prev_end", F.coalesce(F.col("_prev_in_bin"), F.col("_carry")))
         .withColumn("_lo", F.coalesce(F.col("_prev_end") + 1, F.lit(low).cast("bigint")))
-        .withColumn("_hi", F.when(F.col(start) == F.col("_last_start"), F.lit(high).cast("bigint")).otherwise(F.col(end)))
-        .drop("_sbin", "_prev_in_bin", "_carry", "_prev_end", "_last_start")
+        .withColumn("_hi", F.when(F.col(start) == last_start, F.lit(high).cast("bigint")).otherwise(F.col(end)))
+        .drop("_sbin", "_prev_in_bin", "_carry", "_prev_end")
     )
 
 

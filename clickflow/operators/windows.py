@@ -64,11 +64,12 @@ def window_partition_agg(df: DataFrame, keys: list[str], aggs: dict[str, Column]
 def window_global_agg(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     """The table's aggregates on every row, like ``agg() OVER ()``.
 
-    Computed as a one-row aggregate (partial aggregation in every task) and
-    broadcast back, instead of moving the whole table into one window task.
+    Each value is a scalar subquery: computed once by a partially
+    aggregated one-row query (subqueries over the same input are merged
+    into one aggregate) and placed on every row, instead of moving the whole
+    table into one window task.
     """
-    totals = df.agg(*[agg.alias(name) for name, agg in aggs.items()])
-    return df.crossJoin(F.broadcast(totals))
+    return df.select("*", *[df.agg(agg).scalar().alias(name) for name, agg in aggs.items()])
 
 
 def row_number_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number") -> DataFrame:

@@ -126,10 +126,10 @@ def client_hits(lines: DataFrame) -> DataFrame:
 def top_clients(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest clients with their share of all counted lines."""
     per_client = client_hits(lines)
-    total = per_client.agg(F.sum("hits").alias("_total"))
+    total = per_client.agg(F.sum("hits")).scalar()
     best = top_k(per_client, [F.col("hits").desc(), F.col("client").asc()], k)
-    return best.crossJoin(F.broadcast(total)).select(
-        F.col("position").cast("int"), "client", "hits", (F.col("hits") / F.col("_total")).alias("share")
+    return best.select(
+        F.col("position").cast("int"), "client", "hits", (F.col("hits") / total).alias("share")
     )
 
 

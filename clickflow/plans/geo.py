@@ -127,27 +127,24 @@ def coverage(http_lines: DataFrame, range_lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     ranges = _location(usable_ranges(range_lines))
-    span = ranges.agg(F.min("ip_start").alias("_lo"), F.max("ip_end").alias("_hi"))
+    lowest, highest = ranges.agg(F.min("ip_start")).scalar(), ranges.agg(F.max("ip_end")).scalar()
     hit = range_join(per_ip.where(F.col("ip_long").isNotNull()), ranges.select("ip_start", "ip_end"),
                      "ip_long", "ip_start", "ip_end", "left")
     inside = hit.groupBy("ip_long", "lines").agg(F.max(F.col("ip_start").isNotNull()).alias("_in"))
     outcome = (
         F.when(F.col("ip_long").isNull(), "invalid")
         .when(F.col("_in"), "inside")
-        .when(F.col("ip_long") < F.col("_lo"), "below")
-        .when(F.col("ip_long") > F.col("_hi"), "above")
+        .when(F.col("ip_long") < lowest, "below")
+        .when(F.col("ip_long") > highest, "above")
         .otherwise("gap")
     )
     labelled = (
         inside.unionByName(per_ip.where(F.col("ip_long").isNull()).withColumn("_in", F.lit(False)))
-        .crossJoin(F.broadcast(span))
         .select(outcome.alias("outcome"), "lines")
     )
     counts = labelled.groupBy("outcome").agg(F.sum("lines").alias("lines"))
-    total = counts.agg(F.sum("lines").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "outcome", "lines", (F.col("lines") / F.col("_total")).alias("share")
-    )
+    total = counts.agg(F.sum("lines")).scalar()
+    return counts.select("outcome", "lines", (F.col("lines") / total).alias("share"))
 
 
 def hits_per_location(http_lines: DataFrame, range_lines: DataFrame) -> DataFrame:
