@@ -89,3 +89,22 @@ def test_json_schema_inference_mixed_kinds_are_strings(spark):
     kinds = {r.column_name: r.data_type for r in infer_json_schema(lines).collect()}
     assert kinds == {"a": "BIGINT", "b": "DOUBLE", "c": "BOOLEAN", "d": "STRING", "e": "STRING",
                      "f": "STRING", "g": "STRING"}
+
+
+def test_scan_text_reads_every_line(spark, scratch):
+    from clickflow.sources import scan_text
+
+    path = f"{scratch}/text"
+    spark.createDataFrame([("a b",), ("",), ("  c  ",)], "value string").coalesce(1).write.text(path)
+    assert [r.line for r in scan_text(spark, path).collect()] == ["a b", "", "  c  "]
+
+
+def test_text_folder_stream_counts_new_files(spark, scratch):
+    from clickflow.streaming.sources import stream_lines
+    from clickflow.streaming.wordcounts import count_stream, running_counts, word_events
+
+    folder = f"{scratch}/incoming"
+    spark.createDataFrame([("a b a",)], "value string").coalesce(1).write.text(folder)
+    lines = stream_lines(spark, "text", folder)
+    got = count_stream(spark, running_counts(word_events(lines, "value")), f"{scratch}/job", ["word"])
+    assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 1}
