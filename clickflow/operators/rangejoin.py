@@ -17,6 +17,8 @@ DEFAULT_BIN_BITS = 16
 # Range tables up to this many exploded rows are broadcast to every task;
 # larger ones are joined by shuffling both sides on the bin.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Facts with a null key are spread over this many empty bins in a shuffled join.
+NULL_KEY_BINS = 1024
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -51,10 +53,19 @@ def range_join(
     ``how='left'`` keeps unmatched facts (and facts with a null key) with null
     range columns; ``how='inner'`` drops them.  Overlapping ranges give one
     row per match.  Column names of ``ranges`` must not clash with ``facts``.
+    The range table is broadcast when its exploded size passes the check;
+    otherwise both sides shuffle on the bin (adaptive execution splits a hot
+    bin) and facts with a null key are spread instead of piling up.
     """
     binned = _binned(ranges.where(F.col(start) <= F.col(end)), start, end, bin_bits)
-    right, _ = bounded_broadcast(binned, max_broadcast_rows)
-    left = facts.withColumn("_bin", F.shiftright(F.col(key), bin_bits))
+    right, broadcast = bounded_broadcast(binned, max_broadcast_rows)
+    bin_of_key = F.shiftright(F.col(key), bin_bits)
+    if not broadcast:
+        # Shuffled join: facts with a null key would all land in one partition;
+        # spread them over negative bins, which no range occupies.
+        spread = -1 - F.pmod(F.hash(*[F.col(c) for c in facts.columns]), F.lit(NULL_KEY_BINS))
+        bin_of_key = F.coalesce(bin_of_key, spread.cast("bigint"))
+    left = facts.withColumn("_bin", bin_of_key)
     cond = (left["_bin"] == right["_bin"]) & F.col(key).between(F.col(start), F.col(end))
     return left.join(right, cond, how).drop(left["_bin"]).drop(right["_bin"])
 

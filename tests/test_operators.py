@@ -55,14 +55,14 @@ def test_range_join_matches_brute_force_and_avoids_nested_loops(spark):
         ranges.append((pos, pos + width, f"r{i}"))
         pos += width
     ranges.append((2**31 - 5, 2**31 + 5, "cross"))
-    keys = [rng.randint(0, pos + 10) for _ in range(2000)] + [2**31, 0]
+    keys = [rng.randint(0, pos + 10) for _ in range(2000)] + [2**31, 0] + [None] * 300
     r, k = _ranges(spark, ranges), _keys(spark, keys)
-    expected = sorted(
+    expected = Counter(
         (row.k, row.tag) for row in k.join(r, F.col("k").between(F.col("lo"), F.col("hi")), "left").collect()
     )
     for max_rows in (2_000_000, 0):
         joined = range_join(k, r, "k", "lo", "hi", "left", max_broadcast_rows=max_rows)
-        assert sorted((row.k, row.tag) for row in joined.collect()) == expected
+        assert Counter((row.k, row.tag) for row in joined.collect()) == expected
         plan = plan_text(joined)
         assert "NestedLoop" not in plan and "Cartesian" not in plan
 
