@@ -24,9 +24,9 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def _seed(stream: DataFrame, out: str) -> None:
-    """An empty batch folder, so the log is readable before any batch ran."""
+    """An empty batch folder, so the log is readable before any batch ran (kept on restart)."""
     spark = stream.sparkSession
-    spark.createDataFrame([], stream.schema).write.mode("overwrite").parquet(f"{out}/{BATCH}=-1")
+    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(f"{out}/{BATCH}=-1")
 
 
 def changelog(stream: DataFrame, out: str, checkpoint: str, mode: str = "update",
