@@ -209,3 +209,29 @@ def test_row_number_within_and_shift_match_windows_with_a_hot_group(spark):
     want_lead = Counter((r.g, r.v, r.s, r.next) for r in df.withColumn("next", F.lead("v", 1, -1).over(w)).collect())
     assert Counter((r.g, r.v, r.s, r.prev) for r in lagged.collect()) == want_lag
     assert Counter((r.g, r.v, r.s, r.next) for r in led.collect()) == want_lead
+
+
+def test_client_sessions_split_only_on_gaps_over_the_limit(spark):
+    from clickflow.plans.access_log import sessions_of_clients
+
+    def line(ip, stamp, zone="+0000"):
+        # Made-up access line for the test.
+        return f'{ip} - - [{stamp} {zone}] "GET /p HTTP/1.1" 200 1 "-" "A"'
+
+    rows = [
+        ("f", 1, "s", line("1.1.1.1", "01/Mar/2026:10:00:00")),
+        ("f", 2, "s", line("1.1.1.1", "01/Mar/2026:10:30:00")),    # exactly 30 min later: same visit
+        ("f", 3, "s", line("1.1.1.1", "01/Mar/2026:11:00:01")),    # 30 min 1 s: new visit
+        ("f", 3, "s", line("1.1.1.1", "01/Mar/2026:11:00:01")),    # shipped twice: counted once
+        ("g", 1, "t", line("1.1.1.1", "01/Mar/2026:06:10:00", "-0500")),  # 11:10 UTC: same visit
+        ("f", 4, "s", line("2.2.2.2", "01/Mar/2026:10:00:00")),
+        ("f", 5, "s", "not a log line"),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, server string, line string")
+    got = sorted((r.client_ip, r.session_start.isoformat(), r.session_end.isoformat(), r.hits)
+                 for r in sessions_of_clients(df, 1800).collect())
+    assert got == [
+        ("1.1.1.1", "2026-03-01T10:00:00", "2026-03-01T10:30:00", 2),
+        ("1.1.1.1", "2026-03-01T11:00:01", "2026-03-01T11:10:00", 2),
+        ("2.2.2.2", "2026-03-01T10:00:00", "2026-03-01T10:00:00", 1),
+    ]
