@@ -37,12 +37,6 @@ WHERE rank <= 3
 """
 
 
-def json_object(line: Column) -> Column:
-    """The line parsed as a variant if it is a JSON object, else null."""
-    v = F.try_parse_json(line)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
 def integer_member(v: Column, key: str) -> Column:
     """Member ``key`` of a JSON object if it is a 64-bit integer, else null."""
     member = F.try_variant_get(v, f"$.{key}", "variant")
@@ -146,16 +140,14 @@ def _rows(spark: SparkSession, base: str) -> DataFrame:
 
 def score_schema_inference(spark: SparkSession, base: str) -> DataFrame:
     """Inferred schema of the score JSON lines, one row per top-level key."""
-    lines = read_table(spark, base, "score_json")
-    objects = lines.where(json_object(F.col("line")).isNotNull())
-    return infer_json_schema(objects)
+    objects = parsed_objects(read_table(spark, base, "score_json"))
+    return infer_json_schema(objects, parsed="_v")
 
 
 def class_top3_scores(spark: SparkSession, base: str) -> DataFrame:
     """Top three scores per class by SQL over a view of the inferred-schema records."""
-    lines = read_table(spark, base, "score_json")
-    objects = lines.where(json_object(F.col("line")).isNotNull())
-    scan_json_lines(objects).createOrReplaceTempView("score")
+    objects = parsed_objects(read_table(spark, base, "score_json"))
+    scan_json_lines(objects, parsed="_v").createOrReplaceTempView("score")
     return spark.sql(CLASS_TOP3_SQL)
 
 

@@ -77,6 +77,10 @@ def test_json_schema_inference_and_scan(spark):
     parsed = scan_json_lines(objects)
     assert dict(parsed.dtypes)["clazz"] == "bigint"
     assert sorted(r.clazz for r in parsed.collect()) == [1, 2, 3]
+    variants = objects.select("line", F.try_parse_json("line").alias("_v"))
+    from_variant = scan_json_lines(variants, parsed="_v")
+    assert from_variant.dtypes == parsed.dtypes
+    assert sorted(map(tuple, from_variant.collect()), key=str) == sorted(map(tuple, parsed.collect()), key=str)
 
 
 def test_json_schema_inference_mixed_kinds_are_strings(spark):
