@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.net import ipv4_to_long
@@ -12,7 +12,8 @@ from clickflow.plans.access_log import access_fields, logged_day
 from clickflow.plans.geo import usable_ranges
 from clickflow.session import run_dir
 from clickflow.sources.tables import read_table, stream_table
-from clickflow.streaming.sinks import changelog, current_rows, file_sink, run_available
+from clickflow.streaming.ranking import top_k_stream
+from clickflow.streaming.sinks import file_sink, run_available
 from clickflow.streaming.wordcounts import count_stream
 
 # Capture time at the start of field 0: yyyyMMddHHmmss with a real date.
@@ -38,14 +39,6 @@ def daily_referrer_hits(lines: DataFrame) -> DataFrame:
     )
 
 
-def rank_days(counts: DataFrame, k: int = 10) -> DataFrame:
-    order = Window.partitionBy("day").orderBy(F.col("hits").desc(), F.col("referrer").asc())
-    return (
-        counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-        .select("day", F.col("position").cast("int"), "referrer", "hits")
-    )
-
-
 def daily_visitor_estimates(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct clients per UTC day of logged time.
 
@@ -97,8 +90,7 @@ def access_stream_page_views(spark: SparkSession, base: str) -> DataFrame:
 def access_stream_top_referrers(spark: SparkSession, base: str) -> DataFrame:
     counts = daily_referrer_hits(stream_table(spark, base, "access_lines"))
     out = run_dir(spark, "access_stream_top_referrers")
-    run_available(changelog(counts, out + "/log", out + "/checkpoint", "complete", transform=rank_days))
-    return current_rows(spark, out + "/log", ["day", "position"]).select("day", "position", "referrer", "hits")
+    return top_k_stream(spark, counts, out, ["day"], "referrer", "hits", 10)
 
 
 def access_stream_unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import tokens
 from clickflow.session import run_dir
 from clickflow.sources.tables import stream_table
+from clickflow.streaming.ranking import top_k_stream
 from clickflow.streaming.sinks import batches, changelog, current_rows, run_available
 
 WINDOW_KEYS = ["window_start", "word"]
@@ -67,19 +68,15 @@ def count_stream(spark: SparkSession, counts: DataFrame, out: str, keys: list[st
 
 
 def hot_word_stream(spark: SparkSession, counts: DataFrame, out: str, k: int = 3,
-                    mode: str = "complete") -> DataFrame:
-    """Rank words inside each micro-batch's windows and keep the latest ranking.
+                    mode: str = "update") -> DataFrame:
+    """The top ``k`` words of every window, kept current as micro-batches arrive.
 
-    Ranking needs a window's full counts, so by default the aggregate runs in
-    complete mode.  For counts built with a watermark pass ``mode='append'``:
-    each window is then ranked once, when it closes, and its state dropped.
+    Each micro-batch ranks only the windows it touched (see
+    :mod:`clickflow.streaming.ranking`).  For counts built with a watermark
+    pass ``mode='append'``: each window is ranked once, when it closes.
     """
-    writer = changelog(counts, out + "/log", out + "/checkpoint", mode,
-                       transform=lambda b: rank_windows(b, k, "window_start", ["window_end"]))
-    run_available(writer)
-    return current_rows(spark, out + "/log", ["window_start", "position"]).select(
-        "window_start", "window_end", "position", "word", "count"
-    )
+    ranked = top_k_stream(spark, counts, out, ["window_start"], "word", "count", k, ["window_end"], mode)
+    return ranked.select("window_start", "window_end", "position", "word", "count")
 
 
 # --- jobs over the socket_lines table read as a stream ---------------------

@@ -124,3 +124,26 @@ def test_custom_state_matches_native_running_counts(spark, scratch):
     custom = stream_update_state(words, ["word"], add_counts, COUNT_STATE, COUNT_OUTPUT)
     got = count_stream(spark, custom, f"{scratch}/job", ["word"])
     assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 2, "c": 2}
+
+
+def test_hot_words_stay_exact_when_late_files_reorder_earlier_windows(spark, scratch):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    vocabulary = ["a", "b", "c", "d", "e", ""]
+    for _ in range(6):
+        # Each file holds lines for all of the first 30 seconds, so later files revise earlier windows.
+        deliver(spark, f"{scratch}/in", [(rng.randint(0, 29), " ".join(rng.choices(vocabulary, k=rng.randint(1, 4))))
+                                         for _ in range(15)])
+    words = word_events(stream(spark, f"{scratch}/in"), "value", "arrived_at")
+    got = hot_word_stream(spark, sliding_counts(words, "10 seconds", "5 seconds"), f"{scratch}/job", 3)
+
+    batch_words = word_events(spark.read.schema(SCHEMA).parquet(f"{scratch}/in"), "value", "arrived_at")
+    counts = batch_words.groupBy(F.window("ts", "10 seconds", "5 seconds").alias("w"), "word").count()
+    order = Window.partitionBy("w").orderBy(F.col("count").desc(), F.col("word").asc())
+    expected = counts.withColumn("p", F.row_number().over(order)).where("p <= 3")
+    assert sorted((r.window_start, r.position, r.word, r["count"]) for r in got.collect()) == sorted(
+        (r.w.start, r.p, r.word, r["count"]) for r in expected.collect())
