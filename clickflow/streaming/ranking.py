@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.streaming.sinks import BATCH, _seed, current_rows, run_available
+from clickflow.streaming.sinks import BATCH, seed_log, current_rows, run_available
 
 
 def _rank(rows: DataFrame, group: list[str], extra: list[str], item: str, value: str, k: int) -> DataFrame:
@@ -33,7 +33,7 @@ def top_k_stream(spark: SparkSession, counts: DataFrame, out: str, group: list[s
     """
     extra = list(extra or [])
     ranking = out + "/ranking"
-    _seed(_rank(counts, group, extra, item, value, k), ranking)
+    seed_log(_rank(counts, group, extra, item, value, k), ranking)
 
     keys, values = [*group, "position"], [*extra, item, value]
 

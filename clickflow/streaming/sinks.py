@@ -23,7 +23,7 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def _seed(stream: DataFrame, out: str) -> None:
+def seed_log(stream: DataFrame, out: str) -> None:
     """An empty batch folder, so the log is readable before any batch ran (kept on restart)."""
     spark = stream.sparkSession
     spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(f"{out}/{BATCH}=-1")
@@ -33,7 +33,7 @@ def changelog(stream: DataFrame, out: str, checkpoint: str, mode: str = "update"
               transform: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
     """Write each micro-batch (optionally transformed) to ``out/batch=<id>``."""
     probe = transform(stream) if transform else stream
-    _seed(probe, out)
+    seed_log(probe, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
