@@ -39,8 +39,9 @@ def top_k_stream(spark: SparkSession, counts: DataFrame, out: str, group: list[s
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*group, *extra, item, value)
-        if mode == "update":
+        if mode == "update" and batch_id > 0:
             # The ranking as of the previous batch; a replayed batch ignores its own earlier attempt.
+            # Batch ids continue across restarts, so only a query's first batch has nothing stored.
             log = spark.read.parquet(ranking).where(F.col(BATCH) < batch_id)
             latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
             stored = latest.select(*group, *[F.col(f"_v.{c}").alias(c) for c in values])
