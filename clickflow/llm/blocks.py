@@ -47,14 +47,14 @@ class Block:
                      ends[1:], np.diff(ends))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     part, count = TaskContext.get().partitionId(), 0
     for batch in batches:
         texts = pa.array(batch["text"].fill_null(""), pa.string())
         sizes = np.cumsum(np.diff(np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)))
         at = 0
         while at < len(batch):
-            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BLOCK_BYTES)))
+            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + block_bytes)))
             # Taking rows copies them, so that a block doesn't carry its batch along.
             rows = pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"]).take(pa.array(range(at, min(upto, len(batch)))))
             sink = pa.BufferOutputStream()
@@ -64,13 +64,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, count = upto, count + 1
 
 
-def stored_blocks(docs: DataFrame, job: str) -> tuple[DataFrame, int]:
+def stored_blocks(docs: DataFrame, job: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``block, docs`` of all rows of ``docs`` (``doc_id, text``), kept in the shared folder, and the number of key ranges.
 
     Storing them fixes which documents a block holds, whatever is computed again later.
     """
     path = run_dir(docs.sparkSession, job)
-    docs.select("doc_id", "text").mapInArrow(_pack, "block bigint, docs binary").write.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(lambda batches: _pack(batches, block_bytes), "block bigint, docs binary").write.parquet(path)
     blocks = docs.sparkSession.read.parquet(path)
     return blocks, 1 + blocks.select("block").count() // BLOCKS_PER_RANGE
 

@@ -24,6 +24,8 @@ from clickflow.llm.suffixes import shared_prefixes, suffix_order
 
 LENGTH = 50
 SHORT = 20
+# Several numbers are kept for each byte of a block, so blocks are small.
+BLOCK_BYTES = 1 << 20
 # Ranges of keys that make one range of the first look into shards of a few megabytes.
 SHARDS_PER_RANGE = 6
 
@@ -118,7 +120,7 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     counts as empty, rows with equal ids leave each other alone, and columns
     beside ``doc_id`` and ``text`` are ignored.
     """
-    blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "suffix-dedup")
+    blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "suffix-dedup", BLOCK_BYTES)
     shards = ranges * SHARDS_PER_RANGE
     seen = repeated_keys(blocks, lambda row: Strings(row["docs"], length).keys, ranges, "seen")
     looks = blocks.join(seen, "block", "left")
