@@ -1,10 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of one hash function.
 
 A document is the set of its runs of neighbouring words (shingles).  Its sketch
-is the smallest hashes of the set.  Inverted lists of retained values, taken
-three neighbours at a time, bring together sketches that overlap; the smallest
-values of the union of two sketches estimate their similarity; and pairs that
-may be similar enough are confirmed on their full sets.
+is the smallest hashes of the set.  Inverted lists of retained values bring
+together sketches that overlap; the smallest values of the union of two sketches
+estimate their similarity; and pairs that may be similar enough are confirmed on
+their full sets.
+
+Similar documents share about half of their retained values or more, so they
+also share one of the rarer half of each.  Only these have lists, which keeps
+documents apart that share no more than a common passage.
 
 Documents with equal sets are one class throughout.  In each list, members are
 first compared with one other member only.  Classes found similar become one
@@ -28,12 +32,9 @@ from clickflow.session import shared_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RETAINED = 64
-# Lists a sketch is in: runs of three neighbouring values among its smallest.  Two sets of similarity 0.8 miss each
-# other in all of them about once in two million times, and never if they are smaller than this.
-LISTS = 40
-# The estimate from 64 values is within this distance of the similarity but for one pair in a million.
-ESTIMATE_ERROR = 0.25
+RETAINED = 48
+# The estimate from the retained values is within this distance of the similarity but for one pair in a million.
+ESTIMATE_ERROR = 0.29
 SLICE_BYTES = 2 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -77,14 +78,16 @@ def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>")
 
 
-def list_keys(sketch: Column, n: Column) -> Column:
-    """Keys of the inverted lists that hold a sketch.  Sets of 4 and 5 may share but two neighbours, so they have lists for these too."""
-    def runs(length: int) -> Column:
-        most = F.least(F.size(sketch) - length, F.lit(LISTS - 1))
-        return F.when(most >= 0, F.transform(F.sequence(F.lit(0), F.greatest(most, F.lit(0))),
-                                             lambda i: F.xxhash64(*[F.get(sketch, i + k) for k in range(length)]))).otherwise(F.array().cast("array<bigint>"))
-
-    return F.array_distinct(F.when(n.isin(4, 5), F.concat(runs(2), runs(3))).otherwise(runs(3)))
+def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
+    """``key, rep, shared``: the classes in each list, and how many values of its sketch a class shares with any other."""
+    values = classes.select("rep", F.size("sketch").alias("_k"), F.explode("sketch").alias("key"))
+    common = values.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    own = Window.partitionBy("rep")
+    ranked = values.join(common, "key").withColumns({
+        "shared": F.count(F.lit(1)).over(own), "_rank": F.row_number().over(own.orderBy("_n", "key"))})
+    # Values that no other class has come first of all.
+    rarer = F.col("_k") - F.ceil((similarity - ESTIMATE_ERROR) * F.col("_k")) + 1
+    return ranked.where(F.col("_k") - F.col("shared") + F.col("_rank") <= rarer).select("key", "rep", "shared")
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -141,9 +144,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     same = ["set_a", "set_b", "n_shingles"]
     classes = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("_first")).select(
         *same, F.col("_first.doc_id").alias("rep"), F.col("_first.sketch").alias("sketch"))
-    postings = classes.select("rep", F.explode(list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
-    heads = postings.groupBy("key").agg(F.min("rep").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    lists = postings.join(heads, "key").checkpoint()
+    postings = inverted_lists(classes, similarity).checkpoint()
+    # The original of many edited copies shares most of its values, so it heads their lists.
+    heads = postings.groupBy("key").agg(F.max(F.struct("shared", (-F.col("rep")).alias("rep"))).alias("_h"), F.count(F.lit(1)).alias("n"))
+    lists = postings.join(heads.where("n > 1").select("key", (-F.col("_h.rep")).alias("head")), "key").checkpoint()
     listed = classes.join(lists.select("rep").distinct(), "rep").select("rep", "n_shingles", "sketch").checkpoint()
     verify = Verifier(docs, listed, size, similarity)
 
