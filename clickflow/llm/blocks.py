@@ -113,10 +113,11 @@ def repeated_keys(looks: DataFrame, keys_of: Callable[[dict], np.ndarray], range
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 keys = np.unique(keys_of(row))
-                parts = [(r, p.tobytes()) for r, p in enumerate(np.split(keys, range_ends(keys, ranges)[:-1])) if len(p)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * len(parts), pa.int64()), pa.array([r for r, _ in parts], pa.int32()),
-                     pa.array([p for _, p in parts], pa.binary())], ["block", "range", "keys"])
+                ends = np.append(0, range_ends(keys, ranges))
+                parts = pa.Array.from_buffers(pa.binary(), ranges, [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(keys)])
+                sent = pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(ranges, row["block"])), pa.array(np.arange(ranges, dtype=np.int32)), parts], ["block", "range", "keys"])
+                yield sent.filter(pa.array(np.diff(ends) > 0))
 
     sent = looks.mapInArrow(send, "block bigint, range int, keys binary")
     found = sent.groupBy("range").applyInArrow(_shared, "block bigint, range int, bits binary")

@@ -26,8 +26,8 @@ LENGTH = 50
 SHORT = 20
 # Several numbers are kept for each byte of a block, so blocks are small.
 BLOCK_BYTES = 1 << 20
-# Ranges of keys that make one range of the first look into shards of a few megabytes.
-SHARDS_PER_RANGE = 6
+# Ranges of keys that make one range of the first look into shards of about a megabyte.
+SHARDS_PER_RANGE = 12
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
