@@ -6,18 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated groups of 1 to 3 ASCII digits; leading zeros allowed.
-IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _octets(c: Column) -> list[Column]:
+    parts = F.split(c, r"\.")
+    return [F.get(parts, i).try_cast("bigint") for i in range(4)]
+
+
 def is_ipv4(c: Column | str) -> Column:
     """True for a dotted IPv4 address whose four groups are at most 255."""
     c = _col(c)
-    octets = F.transform(F.split(c, r"\."), lambda x: x.try_cast("int"))
-    return F.coalesce(c.rlike(IPV4_SHAPE) & F.forall(octets, lambda x: x <= 255), F.lit(False))
+    return F.coalesce(c.rlike(IPV4_SHAPE) & (F.greatest(*_octets(c)) <= 255), F.lit(False))
 
 
 def ipv4_to_long(c: Column | str) -> Column:
@@ -28,6 +32,5 @@ def ipv4_to_long(c: Column | str) -> Column:
     not exactly four groups of 1-3 digits each at most 255 gives null.
     """
     c = _col(c)
-    octets = F.transform(F.split(c, r"\."), lambda x: x.try_cast("bigint"))
-    number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda acc, x: acc * 256 + x)
-    return F.when(is_ipv4(c), number)
+    a, b, d, e = _octets(c)
+    return F.when(is_ipv4(c), ((a * 256 + b) * 256 + d) * 256 + e)

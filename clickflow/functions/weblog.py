@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.once import compute_once
 
-# One well-formed combined-log line, single spaces only, nothing after:
+# One well-formed combined-log line, single spaces only, nothing after (\z, since $ also matches before a last line break):
 # ip ident user [dd/Mon/yyyy:HH:MM:SS +hhmm] "method target protocol" status bytes
 # optionally followed by "referrer" "agent".  Free-text classes also exclude
 # NUL, which the parser uses to separate the captured groups.
@@ -15,7 +15,7 @@ ACCESS_LINE_PATTERN = (
     r'^([^ \x00]+) ([^ \x00]+) ([^ \x00]+) '
     r'\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
     r'"([^ \x00]+) ([^ \x00]+) ([^ \x00]+)" ([0-9]{3}) ([0-9]+|-)'
-    r'(?: "([^"\x00]*)" "([^"\x00]*)")?$'
+    r'(?: "([^"\x00]*)" "([^"\x00]*)")?\z'
 )
 _GROUP_SEP = "\x00"
 _GROUPS = _GROUP_SEP.join(f"${i}" for i in range(1, 12))
@@ -24,7 +24,7 @@ _GROUPS = _GROUP_SEP.join(f"${i}" for i in range(1, 12))
 CLF_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # Fields 3 and 4 of a space-split line, joined back, must look like this.
-CLF_TIME_FIELDS = r"^\[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]$"
+CLF_TIME_FIELDS = r"^\[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]\z"
 
 
 def clf_time_utc(text: Column) -> Column:

@@ -27,7 +27,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The row count is one small job over ``df``; callers pass a table whose
     size does not follow the fact table (a dimension), so the check is cheap.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return (F.broadcast(df) if small else df), small
 
 
@@ -84,6 +84,8 @@ def widen_to_next(
     only unpartitioned step runs over at most ``2**(32-bin_bits)`` bin rows,
     however many ranges there are.
     """
+    # A reversed range holds no key, so it must not push the next range's lower bound back.
+    ranges = ranges.withColumn(end, F.greatest(F.col(end), F.col(start) - 1))
     with_bin = ranges.withColumn("_sbin", F.shiftright(F.col(start), bin_bits))
     in_bin = Window.partitionBy("_sbin").orderBy(F.col(start))
     with_prev = with_bin.withColumn("_prev_in_bin", F.lag(F.col(end)).over(in_bin))
@@ -116,7 +118,9 @@ def range_join_next(
     else the next range up, else the last range.
 
     A key below every range gets the first range.  Facts with a null key keep
-    null range columns.  Range order in the input does not matter.
+    null range columns.  Range order in the input does not matter.  Keys lie in
+    ``[low, high]``, whose ``(high - low) >> bin_bits`` bins (65,536 for IPv4)
+    bound the table of bins that is broadcast.
     """
     widened = widen_to_next(ranges, start, end, low, high, bin_bits)
     joined = range_join(facts, widened, key, "_lo", "_hi", "left", bin_bits, max_broadcast_rows)

@@ -161,14 +161,15 @@ def unique_visitors_approx(lines: DataFrame, lg_k: int = 12) -> DataFrame:
 
     A sketch stays small (exact list mode) for targets with few visitors and
     is capped at ``2**lg_k`` registers, so many small groups cost little;
-    ``lg_k=12`` gives about 1.6% relative standard error.
+    ``lg_k=12`` gives about 1.6% relative standard error.  Sketches hold hashes,
+    since they would skip an empty client.
     """
     f = access_fields(lines)
     return (
         f.where(F.col("_n") >= 7)
         .select(F.get("_f", 6).alias("target"), F.get("_f", 0).alias("client"))
         .groupBy("target")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_k)).alias("visitors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("client"), lg_k)).alias("visitors_est"))
     )
 
 
@@ -252,7 +253,7 @@ def daily_visitors_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct clients per UTC day over well-formed lines (~0.8% error)."""
     hits = parsed_hits(lines).where("valid")
     return hits.groupBy(utc_day(F.col("ts")).alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k)).alias("visitors_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("client_ip"), lg_k)).alias("visitors_est")
     )
 
 

@@ -21,7 +21,7 @@ from clickflow.operators.rangejoin import DEFAULT_BIN_BITS, range_join, range_jo
 from clickflow.session import run_dir
 from clickflow.sources.tables import read_table
 
-DECIMAL = r"^[0-9]+$"
+DECIMAL = r"^[0-9]+\z"
 RANGE_COLUMNS = ["ip_start", "ip_end", "start_text", "longitude", "latitude"]
 
 

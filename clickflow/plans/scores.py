@@ -20,20 +20,24 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.once import compute_once
 from clickflow.operators.windows import global_row_number, row_number_within, shifted_within, window_global_agg
-from clickflow.sources.files import infer_json_schema, scan_json_lines
+from clickflow.operators.rangejoin import bounded_broadcast
+from clickflow.session import shared_dir
+from clickflow.sources.files import infer_json_schema, sql_over_views
 from clickflow.sources.tables import read_table
 
 SCORE_COLUMNS = ["clazz", "name", "score"]
 
-# Top three per class, ties sharing a rank, as SQL over the ``score`` view.
+# Scores of the top three ranks per class, ties sharing a rank, as SQL over the ``score`` view.  Ranks are
+# taken over distinct scores, so the ties of a large class are never gathered in one task.
 CLASS_TOP3_SQL = """
-SELECT clazz, name, score, rank
+SELECT clazz, score, CAST(1 + coalesce(better, 0) AS INT) AS rank
 FROM (
-  SELECT clazz, name, score, CAST(rank() OVER (PARTITION BY clazz ORDER BY score DESC) AS INT) AS rank
+  SELECT clazz, score, sum(count(*)) OVER (
+    PARTITION BY clazz ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS better
   FROM score
-  WHERE clazz IS NOT NULL AND score IS NOT NULL
+  GROUP BY clazz, score
 )
-WHERE rank <= 3
+WHERE coalesce(better, 0) < 3
 """
 
 
@@ -44,7 +48,9 @@ def integer_member(v: Column, key: str) -> Column:
 
 
 def string_member(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "string")
+    """Member ``key`` of a JSON object if it is a string, else null."""
+    member = F.try_variant_get(v, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
 def parsed_objects(lines: DataFrame) -> DataFrame:
@@ -91,15 +97,18 @@ def peer_stats(rows: DataFrame) -> DataFrame:
 
 
 def with_peer_stat(rows: DataFrame, stat: str) -> DataFrame:
-    """Every score row with one peer statistic joined on (clazz, score).
+    """Every score row with one peer statistic joined on (clazz, score)."""
+    return with_statistics(rows, peer_stats(rows).select("clazz", "score", stat), ["clazz", "score"]).select(*SCORE_COLUMNS, stat)
+
+
+def with_statistics(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``stats``, one row per ``keys``, to the rows without moving these.
 
-    The statistics have one row per (clazz, score), a size known only after
-    aggregating, so the join strategy is left to adaptive execution: it
-    broadcasts the statistics when their shuffle output is small and
-    otherwise keeps a shuffle join, splitting a skewed (clazz, score) key.
+    The statistics are checkpointed and counted; they are broadcast unless they
+    are too many, in which case both sides are shuffled.
     """
-    stats = peer_stats(rows).select("clazz", "score", stat)
-    return rows.join(stats, ["clazz", "score"]).select(*SCORE_COLUMNS, stat)
+    shared_dir(rows.sparkSession)
+    return rows.join(bounded_broadcast(stats.checkpoint())[0], keys)
 
 
 def position_order() -> list[Column]:
@@ -122,14 +131,13 @@ def class_extremes(rows: DataFrame) -> DataFrame:
 def class_aggregates(rows: DataFrame) -> DataFrame:
     """Every score row with its class's row count, maximum and mean.
 
-    A grouped aggregate joined back (strategy chosen at run time from the
-    aggregate's real size) instead of a window over each whole class.
+    A grouped aggregate joined back instead of a window over each whole class.
     """
     per_class = rows.groupBy("clazz").agg(
         F.count(F.lit(1)).alias("class_rows"), F.max("score").alias("class_max"),
         F.avg("score").cast("double").alias("class_avg"),
     )
-    return rows.join(per_class, "clazz").select(*SCORE_COLUMNS, "class_rows", "class_max", "class_avg")
+    return with_statistics(rows, per_class, ["clazz"]).select(*SCORE_COLUMNS, "class_rows", "class_max", "class_avg")
 
 
 # --- jobs over the score_json table ---------------------------------------
@@ -145,10 +153,13 @@ def score_schema_inference(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_top3_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Top three scores per class by SQL over a view of the inferred-schema records."""
-    objects = parsed_objects(read_table(spark, base, "score_json"))
-    scan_json_lines(objects, parsed="_v").createOrReplaceTempView("score")
-    return spark.sql(CLASS_TOP3_SQL)
+    """Rows with the top three scores per class, ranked by SQL over a view of the score rows."""
+    return top3_scores(_rows(spark, base))
+
+
+def top3_scores(rows: DataFrame) -> DataFrame:
+    ranks = sql_over_views(rows.sparkSession, CLASS_TOP3_SQL, score=rows)
+    return with_statistics(rows, ranks, ["clazz", "score"]).select(*SCORE_COLUMNS, "rank")
 
 
 def class_max_score(spark: SparkSession, base: str) -> DataFrame:
@@ -210,12 +221,12 @@ def score_lead(spark: SparkSession, base: str) -> DataFrame:
 
 def score_first_value(spark: SparkSession, base: str) -> DataFrame:
     rows = _rows(spark, base)
-    return rows.join(class_extremes(rows).select("clazz", "top_name"), "clazz").select(*SCORE_COLUMNS, "top_name")
+    return with_statistics(rows, class_extremes(rows).select("clazz", "top_name"), ["clazz"]).select(*SCORE_COLUMNS, "top_name")
 
 
 def score_last_value(spark: SparkSession, base: str) -> DataFrame:
     rows = _rows(spark, base)
-    return rows.join(class_extremes(rows).select("clazz", "bottom_name"), "clazz").select(*SCORE_COLUMNS, "bottom_name")
+    return with_statistics(rows, class_extremes(rows).select("clazz", "bottom_name"), ["clazz"]).select(*SCORE_COLUMNS, "bottom_name")
 
 
 def score_table_aggregates(spark: SparkSession, base: str) -> DataFrame:

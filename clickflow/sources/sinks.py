@@ -15,13 +15,13 @@ def sink_text(df: DataFrame, key: str, value: str, path: str, order: list[Column
     lines = df.select(F.format_string("(%s,%s)", F.col(key), F.col(value)).alias("value"), *(order or []))
     if order:
         lines = lines.orderBy(*order)
-    lines.select("value").write.mode("errorifexists").text(path)
+    lines.select("value").write.mode("errorifexists").text(path, lineSep="\n")
 
 
 def read_pair_lines(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read ``(key,value)`` lines back; the key may itself hold commas."""
-    raw = spark.read.text(path)
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
+    """Read ``(key,value)`` lines back; the key may hold anything but a line feed."""
+    raw = spark.read.text(path, lineSep="\n")
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return raw.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(value),

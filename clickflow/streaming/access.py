@@ -51,7 +51,7 @@ def daily_visitor_estimates(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     return (
         days.select("day", F.get("_f", 0).alias("client"))
         .where(F.col("day").isNotNull())
-        .groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("client", lg_k)).alias("visitors_est"))
+        .groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("client"), lg_k)).alias("visitors_est"))
     )
 
 

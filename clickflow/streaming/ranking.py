@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from clickflow.streaming.sinks import BATCH, seed_log, current_rows, run_available
 
+# Every so many batches the whole ranking is written, so a batch reads at most this many earlier ones.
+SNAPSHOT_BATCHES = 10
+
 
 def _rank(rows: DataFrame, group: list[str], extra: list[str], item: str, value: str, k: int) -> DataFrame:
     order = Window.partitionBy(*group).orderBy(F.col(value).desc(), F.col(item).asc())
@@ -42,10 +45,12 @@ def top_k_stream(spark: SparkSession, counts: DataFrame, out: str, group: list[s
         if mode == "update" and batch_id > 0:
             # The ranking as of the previous batch; a replayed batch ignores its own earlier attempt.
             # Batch ids continue across restarts, so only a query's first batch has nothing stored.
-            log = spark.read.parquet(ranking).where(F.col(BATCH) < batch_id)
+            snapshot = (batch_id - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+            log = spark.read.parquet(ranking).where((F.col(BATCH) >= snapshot) & (F.col(BATCH) < batch_id))
             latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
             stored = latest.select(*group, *[F.col(f"_v.{c}").alias(c) for c in values])
-            previous = stored.join(rows.select(*group).distinct(), group, "left_semi")
+            whole = batch_id % SNAPSHOT_BATCHES == 0
+            previous = stored if whole else stored.join(rows.select(*group).distinct(), group, "left_semi")
             rows = rows.unionByName(previous).groupBy(*group, *extra, item).agg(F.max(value).alias(value))
         _rank(rows, group, extra, item, value, k).write.mode("overwrite").parquet(f"{ranking}/{BATCH}={batch_id}")
 

@@ -23,6 +23,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_every(writer: DataStreamWriter, interval: str) -> StreamingQuery:
+    """Start ``writer`` as a service that takes in what has arrived every ``interval`` until it is stopped."""
+    return writer.trigger(processingTime=interval).start()
+
+
 def seed_log(stream: DataFrame, out: str) -> None:
     """An empty batch folder, so the log is readable before any batch ran (kept on restart)."""
     spark = stream.sparkSession
