@@ -104,7 +104,6 @@ def fair_queue_mix(docs: DataFrame, size: Column | None = None, weights: tuple[f
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken; ``doc_id`` must be unique."""
-    mix = fair_queue_mix(docs, None, weights, repeats).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    joined = docs.join(mix, docs["doc_id"] == mix["_taken_id"])
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    mix = fair_queue_mix(docs, None, weights, repeats).where("copies > 0")
+    taken = mix.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(taken, docs["doc_id"] == taken["taken_id"]).select(*[docs[c] for c in docs.columns])

@@ -26,10 +26,10 @@ MOST_REPEATED = 0.5
 # Documents a group needs for cut-offs of its own.
 GROUP_SIZE = 300
 # A ratio may lie this many times the distance from median to outer quantile beyond the median ...
-REACH = 4.0
+REACH = 6.0
 # ... and at least this far from the median, so that a very uniform group doesn't drop ordinary texts.
 SLACK = {"symbols_per_word": 0.1, "word_length": 2.0, "dup_lines_share": 0.35, "repeated_share": 0.3}
-OUTER = (0.05, 0.95)
+OUTER = (0.2, 0.8)
 
 
 def _without(text: Column, characters: str) -> Column:
