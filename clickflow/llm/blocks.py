@@ -118,6 +118,7 @@ def repeated_keys(looks: DataFrame, keys_of: Callable[[dict], np.ndarray], range
                 sent = pa.RecordBatch.from_arrays(
                     [pa.array(np.full(ranges, row["block"])), pa.array(np.arange(ranges, dtype=np.int32)), parts], ["block", "range", "keys"])
                 yield sent.filter(pa.array(np.diff(ends) > 0))
+            pa.default_memory_pool().release_unused()
 
     sent = looks.mapInArrow(send, "block bigint, range int, keys binary")
     found = sent.groupBy("range").applyInArrow(_shared, "block bigint, range int, bits binary")

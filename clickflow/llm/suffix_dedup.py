@@ -25,9 +25,9 @@ from clickflow.llm.suffixes import shared_prefixes, suffix_order
 LENGTH = 50
 SHORT = 20
 # Several numbers are kept for each byte of a block, so blocks are small.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 # Ranges of keys that make one range of the first look into shards of about a megabyte.
-SHARDS_PER_RANGE = 12
+SHARDS_PER_RANGE = 6
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -105,6 +105,7 @@ def _judge(length: int):
         copies = found[spread(begin[which], strings)] < np.repeat(owners, strings)
         cuts = np.cumsum([(s - length + 1).sum() for s in sizes])[:-1]
         bits = [np.packbits(b).tobytes() for b in np.split(copies, cuts)]
+        pa.default_memory_pool().release_unused()
         return pa.table({"block": shard["block"], "shard": shard["shard"], "bits": pa.array(bits, pa.binary())})
 
     return judge

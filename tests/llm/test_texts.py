@@ -36,8 +36,9 @@ def test_quality_counts(odd_docs):
 
 def test_adaptive_rules_drop_odd_texts_only(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
-    found = quality_verdicts(docs).where("not base_failed").groupBy(F.col("symbols_per_word") > 1, "kept").count().collect()
-    assert {(r[0], r.kept) for r in found if r["count"] > 3} == {(False, True), (True, False)}
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality is not null")
+    found = quality_verdicts(docs).where("not base_failed").join(labels, "doc_id").select("kept", "quality").collect()
+    assert np.mean([r.kept == (r.quality == 1) for r in found]) > 0.98
 
 
 def test_keys_hold_four_letters():
