@@ -25,9 +25,9 @@ from clickflow.llm.suffixes import shared_prefixes, suffix_order
 LENGTH = 50
 SHORT = 20
 # Several numbers are kept for each byte of a block, so blocks are small.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 20
 # Ranges of keys that make one range of the first look into shards of about a megabyte.
-SHARDS_PER_RANGE = 6
+SHARDS_PER_RANGE = 12
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,21 +50,36 @@ class Strings:
         self.starts, self.counts = self.open[first], np.diff(np.append(first, len(self.open)))
 
     def narrow(self, parts: list[dict] | None, ranges: int, shards: int) -> np.ndarray:
-        """Keeps surroundings of repeated representatives, in shard order; returns where each shard ends."""
+        """Keeps surroundings of repeated representatives and picks those to send, in shard order; returns where each shard ends.
+
+        Equal surroundings within the block are sent once, for the smallest of
+        their documents.  Text that repeats one word over and over has many.
+        """
         kept = np.flatnonzero(answers(self.keys, parts, ranges))
         kept = kept[np.argsort(self.keys[kept], kind="stable")]
-        self.starts, self.counts = self.starts[kept], self.counts[kept]
-        return range_ends(self.keys[kept], shards)
-
-    def removed(self, ends: np.ndarray, verdicts: list[dict] | None) -> np.ndarray:
+        keys, self.starts, self.counts = self.keys[kept], self.starts[kept], self.counts[kept]
+        ids = self.block.rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+        owners = ids[np.searchsorted(self.block.ends, self.starts, side="right")]
+        whole = Hashes(self.block.text).between(self.starts, self.starts + self.counts + self.length - 1) ^ self.counts.astype(np.uint64)
+        order = np.lexsort((owners, whole, keys))
+        new = np.append(True, (whole[order[1:]] != whole[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]]))[:len(order)]
+        self.sent, self.like = order[new], np.empty(len(order), np.int64)
+        self.like[order] = np.cumsum(new) - 1
+        self.owners, self.later = owners[self.sent], owners > owners[self.sent][self.like]
+        return range_ends(keys[self.sent], shards)
+
+    def removed(self, verdicts: list[dict] | None) -> np.ndarray:
         """Marks the bytes that the strings found to be copies cover."""
+        counts = self.counts[self.sent]
+        copies, done = np.zeros(counts.sum(), bool), 0
+        for v in sorted(verdicts or [], key=lambda v: v["shard"]):
+            copies[done:done + v["strings"]] = np.unpackbits(np.frombuffer(v["bits"], np.uint8))[:v["strings"]]
+            done += v["strings"]
+        found = copies[spread((np.cumsum(counts) - counts)[self.like], self.counts)] | np.repeat(self.later, self.counts)
+        at = spread(self.starts, self.counts)[found]
         change = np.zeros(len(self.block.text) + 1, np.int64)
-        for v in verdicts or []:
-            some = slice(ends[v["shard"] - 1] if v["shard"] else 0, ends[v["shard"]])
-            at = spread(self.starts[some], self.counts[some])
-            at = at[np.unpackbits(np.frombuffer(v["bits"], np.uint8))[:len(at)].astype(bool)]
-            change[at] += 1
-            np.subtract.at(change, at + self.length, 1)
+        change[at] += 1
+        np.subtract.at(change, at + self.length, 1)
         return np.cumsum(change[:-1]) > 0
 
 
@@ -106,7 +121,8 @@ def _judge(length: int):
         cuts = np.cumsum([(s - length + 1).sum() for s in sizes])[:-1]
         bits = [np.packbits(b).tobytes() for b in np.split(copies, cuts)]
         pa.default_memory_pool().release_unused()
-        return pa.table({"block": shard["block"], "shard": shard["shard"], "bits": pa.array(bits, pa.binary())})
+        return pa.table({"block": shard["block"], "shard": shard["shard"], "bits": pa.array(bits, pa.binary()),
+                         "strings": pa.array([int((s - length + 1).sum()) for s in sizes], pa.int32())})
 
     return judge
 
@@ -132,27 +148,26 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 strings = Strings(row["docs"], length)
                 ends, block = strings.narrow(row["seen"], ranges, shards), strings.block
-                ids = block.rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
                 out = []
                 for shard, end in enumerate(ends):
                     some = slice(ends[shard - 1] if shard else 0, end)
-                    starts, sizes = strings.starts[some], strings.counts[some] + length - 1
+                    starts, sizes = strings.starts[strings.sent[some]], strings.counts[strings.sent[some]] + length - 1
                     if len(starts):
-                        owners = ids[np.searchsorted(block.ends, starts, side="right")]
                         text = pa.compress(block.text[spread(starts, sizes)].tobytes(), "zstd", asbytes=True)
-                        out.append((row["block"], shard, owners.astype(np.int64).tobytes(), sizes.astype(np.int32).tobytes(), text))
+                        out.append((row["block"], shard, strings.owners[some].tobytes(), sizes.astype(np.int32).tobytes(), text))
                 yield pa.RecordBatch.from_pylist([dict(zip(PIECES.names, o)) for o in out], PIECES)
 
     found = looks.mapInArrow(send, "block bigint, shard int, owners binary, sizes binary, text binary").groupBy("shard").applyInArrow(
-        _judge(length), "block bigint, shard int, bits binary")
-    verdicts = found.groupBy("block").agg(F.collect_list(F.struct("shard", "bits")).alias("copies")).checkpoint()
+        _judge(length), "block bigint, shard int, bits binary, strings int")
+    verdicts = found.groupBy("block").agg(F.collect_list(F.struct("shard", "bits", "strings")).alias("copies")).checkpoint()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 strings = Strings(row["docs"], length)
-                gone, block = strings.removed(strings.narrow(row["seen"], ranges, shards), row["copies"]), strings.block
+                strings.narrow(row["seen"], ranges, shards)
+                gone, block = strings.removed(row["copies"]), strings.block
                 n_removed, n_spans, texts = [], [], []
                 for start, end in zip(block.ends - block.sizes, block.ends):
                     own = gone[start:end]
