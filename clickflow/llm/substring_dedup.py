@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickflow.llm.blocks import Block, answers, repeated_keys, stored_blocks
-from clickflow.llm.rolling import Hashes
+from clickflow.llm.rolling import Hashes, mixed
 from clickflow.llm.sampling import smallest_within
 from clickflow.llm.words import word_spans
 
@@ -51,7 +51,7 @@ class Words:
         if size == self.window:
             return hashes[self.open], np.arange(len(self.open))
         picked, which = np.unique(smallest_within(hashes, self.window - size + 1)[self.open], return_inverse=True)
-        return hashes[picked], which
+        return mixed(hashes[picked]), which  # the smallest hashes, spread again over all values
 
     def narrow(self, size: int, parts: list[dict] | None, ranges: int) -> None:
         """Keeps the windows whose key is repeated."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.blocks import Block, answers, range_ends, repeated_keys, stored_blocks
-from clickflow.llm.rolling import Hashes
+from clickflow.llm.rolling import Hashes, mixed
 from clickflow.llm.sampling import smallest_within
 from clickflow.llm.suffixes import shared_prefixes, suffix_order
 
@@ -46,7 +46,7 @@ class Strings:
         hashes = Hashes(block.text).windows(short)
         self.picked = smallest_within(hashes, length - short + 1)[self.open]
         first = np.flatnonzero(np.diff(self.picked, prepend=-1))  # neighbours share a representative
-        self.keys = hashes[self.picked[first]]
+        self.keys = mixed(hashes[self.picked[first]])  # the smallest hashes, spread again over all values
         self.starts, self.counts = self.open[first], np.diff(np.append(first, len(self.open)))
 
     def narrow(self, parts: list[dict] | None, ranges: int, shards: int) -> np.ndarray:
