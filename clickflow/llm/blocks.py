@@ -93,9 +93,9 @@ def answers(keys: np.ndarray, parts: list[dict] | None, ranges: int) -> np.ndarr
     return repeated[inverse]
 
 
-def _shared(group: pa.Table) -> pa.Table:
+def _shared(group: pa.Table, kind: type) -> pa.Table:
     """Marks the keys of one range that more than one block holds."""
-    sent = [np.frombuffer(k.as_py(), np.uint64) for k in group["keys"]]
+    sent = [np.frombuffer(k.as_py(), kind) for k in group["keys"]]
     keys = np.concatenate(sent)
     order = np.argsort(keys, kind="stable")
     same = keys[order[1:]] == keys[order[:-1]]
@@ -106,20 +106,25 @@ def _shared(group: pa.Table) -> pa.Table:
     return pa.table({"block": group["block"], "range": group["range"], "bits": pa.array(bits, pa.binary())})
 
 
-def repeated_keys(looks: DataFrame, keys_of: Callable[[dict], np.ndarray], ranges: int, name: str) -> DataFrame:
-    """``block`` and, in column ``name``, the answers for the keys that ``keys_of`` finds in each row of ``looks``."""
+def repeated_keys(looks: DataFrame, keys_of: Callable[[dict], np.ndarray], ranges: int, name: str, exact: bool = True) -> DataFrame:
+    """``block`` and, in column ``name``, the answers for the keys that ``keys_of`` finds in each row of ``looks``.
+
+    If not ``exact``, half of each key travels, and a few keys more may count as repeated.
+    """
+    kind = np.uint64 if exact else np.uint32
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 keys = np.unique(keys_of(row))
                 ends = np.append(0, range_ends(keys, ranges))
-                parts = pa.Array.from_buffers(pa.binary(), ranges, [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(keys)])
+                parts = pa.Array.from_buffers(pa.binary(), ranges, [None, pa.py_buffer((kind().itemsize * ends).astype(np.int32)), pa.py_buffer(keys.astype(kind))])
                 sent = pa.RecordBatch.from_arrays(
                     [pa.array(np.full(ranges, row["block"])), pa.array(np.arange(ranges, dtype=np.int32)), parts], ["block", "range", "keys"])
                 yield sent.filter(pa.array(np.diff(ends) > 0))
             pa.default_memory_pool().release_unused()
 
     sent = looks.mapInArrow(send, "block bigint, range int, keys binary")
-    found = sent.groupBy("range").applyInArrow(_shared, "block bigint, range int, bits binary")
+    found = sent.groupBy("range").applyInArrow(lambda group: _shared(group, kind), "block bigint, range int, bits binary")
     return found.groupBy("block").agg(F.collect_list(F.struct("range", "bits")).alias(name)).checkpoint()

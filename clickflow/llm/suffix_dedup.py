@@ -139,7 +139,7 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "suffix-dedup", BLOCK_BYTES)
     shards = ranges * SHARDS_PER_RANGE
-    seen = repeated_keys(blocks, lambda row: Strings(row["docs"], length).keys, ranges, "seen")
+    seen = repeated_keys(blocks, lambda row: Strings(row["docs"], length).keys, ranges, "seen", exact=False)
     looks = blocks.join(seen, "block", "left")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
