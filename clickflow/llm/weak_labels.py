@@ -180,7 +180,8 @@ class LinearScorer:
 
 
 def fit_scorer(texts: list[str], good: np.ndarray, accuracy: dict[str, float], steps: int = 120) -> LinearScorer:
-    owner, dims, values = Profile(texts).features()
+    parts = [(start, *Profile(part).features()) for start, part in slices(texts)]
+    owner, dims, values = map(np.concatenate, zip(*((start + o, d, v) for start, o, d, v in parts)))
     weights, bias = np.zeros(DIMENSIONS), 0.0
     # Both classes weigh the same, however rare bad texts are.
     balance = np.where(good > 0.5, 0.5 / max(1, (good > 0.5).sum()), 0.5 / max(1, (good <= 0.5).sum()))
