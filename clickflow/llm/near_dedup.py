@@ -10,10 +10,12 @@ Similar documents share about half of their retained values or more, so they
 also share one of the rarer half of each.  Only these have lists, which keeps
 documents apart that share no more than a common passage.
 
-Documents with equal sets are one class throughout.  In each list, members are
-first compared with one other member only.  Classes found similar become one
-group, and after that only members of different groups are compared, so a large
-group of near copies never meets in all its pairs.
+Documents with equal sets are one class throughout.  Each class is first compared
+with one member of its lists only.  Classes found similar become one group, and
+after that only members of different groups are compared.  For that, each group
+and what resembles it is dealt into tiles of bounded size.  Tiles with a list in
+common meet once, however many of their members share it, so neither sketches nor
+sets are copied for every pair.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ RETAINED = 48
 # The estimate from the retained values is within this distance of the similarity but for one pair in a million.
 ESTIMATE_ERROR = 0.29
 SLICE_BYTES = 2 << 20
+# Shingles of a tile, and of the tiles that one task compares at a time, on average.
+TILE_SHINGLES = 1 << 16
+SHARD_SHINGLES = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -129,6 +134,83 @@ class Verifier:
         return full.where(similar("set_a", "set_b")).select("a", "b").checkpoint()
 
 
+def overlaps(one: np.ndarray, others: list[np.ndarray], retained: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``retained`` smallest values in the union of ``one`` and each of ``others``: how many both hold, and how many there are."""
+    flat, sizes = np.concatenate(others), np.array([len(o) for o in others])
+    starts = np.cumsum(sizes) - sizes
+    place = np.searchsorted(one, flat)
+    both = one[np.minimum(place, len(one) - 1)] == flat
+    before = np.cumsum(both) - both
+    rank = np.arange(len(flat)) + place - before - np.repeat(starts - before[starts], sizes)
+    union = len(one) + sizes - np.add.reduceat(both, starts, dtype=np.int64)
+    return np.add.reduceat(both & (rank < retained), starts, dtype=np.int64), np.minimum(union, retained)
+
+
+def _compare(retained: int, percent: int):
+    """Compares members of different groups in each pair of tiles; returns those with a match, and the group that theirs belongs to now."""
+    def compare(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("ta", "ascending"), ("tb", "ascending")]).combine_chunks()
+        ta, tb, tile, group = (shard[c].to_numpy() for c in ("ta", "tb", "tile", "component"))
+        values = [np.frombuffer(v.as_buffer(), np.int64) for v in shard["hashes"]]
+        matched, joined = np.zeros(len(ta), bool), group.copy()
+        borders = np.flatnonzero((ta[1:] != ta[:-1]) | (tb[1:] != tb[:-1])) + 1
+        for start, end in zip(np.append(0, borders), np.append(borders, len(ta))):
+            at, now = np.arange(start, end), joined[start:end]
+            left, right = at[tile[at] == ta[start]], at[tile[at] == tb[start]]
+            for own in np.unique(group[left]):
+                rest = right[group[right] != own]
+                if not len(rest):
+                    continue
+                others = [values[i] for i in rest]
+                for i in left[group[left] == own]:
+                    shared, union = overlaps(values[i], others, retained)
+                    near = rest[100 * shared >= percent * union]
+                    if len(near):
+                        matched[i] = matched[near] = True
+                        met = np.append(joined[near], joined[i])
+                        now[np.isin(now, met)] = met.min()
+        return shard.select(["ta", "tb", "tile", "rep", "component"]).append_column("joined", pa.array(joined)).filter(pa.array(matched))
+
+    return compare
+
+
+def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify: Verifier) -> DataFrame:
+    """``a, b``: groups to join, since a member of one is similar enough to a member of the other.
+
+    ``lists`` has the members (``key, rep``), ``classes`` their sketches and ``grouped`` the groups found so far.
+    """
+    classes = classes.join(grouped, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    listed = lists.select("key", "rep").join(classes.select("rep", "component"), "rep")
+    largest = listed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.max(F.struct("n", "component")).alias("_l"))
+    # A class goes with the largest group that it shares a list with.
+    areas = listed.join(largest, "key").groupBy("rep").agg(F.max("_l")["component"].alias("area"))
+    members = classes.join(areas, "rep")
+    sizes = members.groupBy("area").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
+    members = members.join(sizes, "area").withColumn("tile", F.xxhash64("area", F.pmod(F.xxhash64("rep"), "_tiles"))).drop("area", "_tiles").checkpoint()
+
+    # A tile is in a list with one group or with several; one group alone has nothing to compare.
+    held = lists.select("key", "rep").join(members.select("rep", "tile", "component"), "rep").groupBy("key", "tile").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).checkpoint()
+    a, b = held.toDF("key", "ta", "la", "ha"), held.toDF("key", "tb", "lb", "hb")
+    met = a.join(b, "key").where((F.col("ta") <= F.col("tb")) & (F.least("la", "lb") < F.greatest("ha", "hb"))).select("ta", "tb").distinct()
+    sides = met.withColumn("tile", F.explode(F.array_distinct(F.array("ta", "tb")))).checkpoint()
+
+    def compared(rows: DataFrame, retained: int, percent: int) -> DataFrame:
+        shards = 1 + (rows.agg(F.sum(F.length("hashes"))).first()[0] or 0) // (8 * SHARD_SHINGLES)
+        return rows.withColumn("_shard", F.pmod(F.xxhash64("ta", "tb"), F.lit(shards))).groupBy("_shard").applyInArrow(
+            _compare(retained, percent), "ta bigint, tb bigint, tile bigint, rep bigint, component bigint, joined bigint").checkpoint()
+
+    @F.arrow_udf("binary")
+    def packed(sketch: pa.Array) -> pa.Array:
+        return pa.array([np.array(s.values, np.int64).tobytes() for s in sketch], pa.binary())
+
+    columns = ["ta", "tb", "tile", "rep", "component", "hashes"]
+    sketched = members.select("tile", "rep", "component", packed("sketch").alias("hashes"))
+    likely = compared(sides.join(sketched, "tile").select(columns), RETAINED, round(100 * (verify.similarity - ESTIMATE_ERROR)))
+    full = likely.drop("joined").join(verify.sets.withColumnRenamed("shingles", "hashes"), "rep").select(columns)
+    return compared(full, 1 << 62, round(100 * verify.similarity)).select(F.col("component").alias("a"), F.col("joined").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each row of ``docs`` (``doc_id`` integer, ``text``).
 
@@ -157,15 +239,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     links = verify.links(heads.withColumn("_r", F.row_number().over(most)).where("_r = 1").select(F.col("head").alias("a"), F.col("rep").alias("b")))
     grouped = components(links).withColumnRenamed("node", "rep")
 
-    # Then members of different groups.  At least one of two such members is outside the largest group of their list.
-    members = lists.select("key", "rep").join(grouped, "rep", "left").select("key", "rep", F.coalesce("component", "rep").alias("component"))
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("_l"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed_lists = members.join(largest.select("key", F.col("_l.component").alias("largest")), "key").checkpoint()
-    few = mixed_lists.where("component != largest").select("key", F.col("rep").alias("_x"), F.col("component").alias("_cx"))
-    pairs = few.join(mixed_lists, "key").where("component != _cx").select(
-        F.least("_x", "rep").alias("a"), F.greatest("_x", "rep").alias("b")).distinct()
-    found = components(links.union(verify.links(pairs))).toDF("rep", "component_id")
+    # Then members of different groups.
+    found = components(links.union(tiled_links(lists, listed, grouped, verify))).toDF("rep", "component_id")
 
     classes = classes.drop("sketch").join(found, "rep", "left").select(*same, F.coalesce("component_id", "rep").alias("component_id"))
     return sketched.select("doc_id", *same).join(classes, same, "left").select(

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clickflow.llm import near_dedup
 from clickflow.llm.components import components
-from clickflow.llm.near_dedup import near_duplicates
+from clickflow.llm.near_dedup import near_duplicates, overlaps
 from clickflow.llm.substring_dedup import levels, without_repeats
 from clickflow.llm.suffix_dedup import whole_characters, without_earlier_strings
 from clickflow.llm.suffixes import suffix_order
@@ -59,8 +60,9 @@ def test_suffixes_are_in_order():
         assert order == sorted(range(len(text) - 1), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_all_pairs(odd_docs, size):
+@pytest.mark.parametrize("size, tile", [(2, 1 << 16), (2, 20), (5, 1 << 16)])
+def test_near_duplicates_match_all_pairs(odd_docs, monkeypatch, size, tile):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile)
     sets = {}
     for doc, text in _rows(odd_docs):
         words = bytes(b + 32 if 65 <= b <= 90 else b for b in text).split()
@@ -75,6 +77,16 @@ def test_near_duplicates_match_all_pairs(odd_docs, size):
     assert len(set(group.values())) < len(group)
 
 
+@pytest.mark.parametrize("retained", [1, 4, 100])
+def test_overlaps_within_the_smallest_values(retained):
+    rng = np.random.default_rng(5)
+    one, *others = (np.unique(rng.integers(-20, 20, n)) for n in (12, 1, 5, 30, 12))
+    shared, union = overlaps(one, others, retained)
+    for other, both, size in zip(others, shared, union):
+        smallest = np.union1d(one, other)[:retained]
+        assert (both, size) == (np.isin(smallest, np.intersect1d(one, other)).sum(), len(smallest))
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 102), (102, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in components(links).collect()}
