@@ -4,7 +4,8 @@ A page is read once into its text blocks in order.  Each block is described by
 its number of words and share of linked characters, those of the blocks before
 and after it, whether an element around it is named as something other than
 content (a menu, an advert, reader comments), and whether it lies in the page's
-article.  A decision tree trained on the small table below picks the blocks of
+article.  A name doesn't count on an element that holds most of the page's text: such
+a wrapper is named after its layout.  A decision tree trained on the small table below picks the blocks of
 the main text.
 """
 
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose text is never shown as part of the page.
-UNSEEN = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+# Elements whose text is never shown as part of the page.  The head is not among them, since its end tag may be missing and
+# all that it may hold is.
+UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
 # Elements that begin and end a block of text.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section summary table tbody td
@@ -29,12 +31,16 @@ tfoot th thead tr ul""".split())
 HOLDERS = {"article", "aside", "details", "dialog", "div", "footer", "form", "header", "main", "menu", "nav", "ol", "search",
            "section", "table", "ul"}
 ARTICLE = {"article", "main"}
-OTHER_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
+OTHER_TAGS = {"aside", "dialog", "footer", "menu", "nav", "search"}
 # Words in class, id and role that name something other than content.
 OTHER_NAMES = set("""ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies dialog disqus footer form login menu modal nav navbar navigation newsletter notice
 popup promo promotion promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe
 toolbar widget widgets""".split())
+# Names of what readers wrote, which may be longer than the main text.
+READER_NAMES = {"comment", "comments", "disqus", "replies"}
+# Class names that tell what a page has, such as "no-sidebar", and not what the element is.
+ABOUT_PAGE = re.compile(r"\b(?:has|have|no|with|without)[-_][\w-]*")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "named", "in_article")
 # Labelled blocks: the features above, then 1 for main text.  ``links`` are shares of linked characters; ``in_article`` is
@@ -94,21 +100,38 @@ def is_main_text(features: tuple[float, ...], tree=None) -> bool:
     return bool(node)
 
 
+class Container:
+    """An element whose name or attributes call it something other than content."""
+
+    def __init__(self, by_readers: bool):
+        self.by_readers, self.has_title, self.unlinked = by_readers, False, 0
+
+    def is_wrapper(self, unlinked: int) -> bool:
+        """Whether it holds most of the page's ``unlinked`` characters, so that its name can't speak for its text."""
+        return 2 * self.unlinked > unlinked and (self.has_title or not self.by_readers)
+
+
 class BlockReader(HTMLParser):
-    """Collects the text blocks of one page: ``[text, linked characters, named, in_article]``."""
+    """Collects the text blocks of one page: ``(text, linked characters, named, in_article, named containers)``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, named as other than content, in an article
+        self.blocks: list[tuple[str, int, bool, bool, tuple[Container, ...]]] = []
+        # Element, whether its tag or one around it is for other than content, in an article, named containers around.
+        self.open: list[tuple[str, bool, bool, tuple[Container, ...]]] = []
         self.parts: list[str] = []
         self.linked, self.unseen, self.in_link = 0, "", False
 
+    def around(self) -> tuple[str, bool, bool, tuple[Container, ...]]:
+        return self.open[-1] if self.open else ("", False, False, ())
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, named, inside = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append((text, self.linked, named, inside))
+            _, named, inside, containers = self.around()
+            self.blocks.append((text, self.linked, named, inside, containers))
+            for container in containers:
+                container.unlinked += max(0, len(text) - self.linked)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -125,13 +148,21 @@ class BlockReader(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             self.in_link = False
+            _, named, inside, containers = self.around()
+            if tag == "h1":
+                for container in containers:
+                    container.has_title = True
             if tag in HOLDERS:
-                _, named, inside = self.open[-1] if self.open else ("", False, False)
-                words = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-                own = tag in OTHER_TAGS or bool(words & OTHER_NAMES) or (tag == "header" or "header" in words) and not inside
+                names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+                words = set(re.split(r"[^a-z]+", ABOUT_PAGE.sub(" ", names)))
+                other = tag == "form" or bool(words & OTHER_NAMES) or "header" in words and not inside
+                named = named or tag in OTHER_TAGS or tag == "header" and not inside
                 if tag in ARTICLE and not inside:
-                    named, inside, own = False, True, bool(words & {"comment", "comments", "ad", "ads", "related", "promo", "sponsored"})
-                self.open.append((tag, named or own, inside))
+                    named, inside, containers = False, True, ()
+                    other = bool(words & {"comment", "comments", "ad", "ads", "related", "promo", "sponsored"})
+                if other:
+                    containers = (*containers, Container(bool(words & READER_NAMES)))
+                self.open.append((tag, named, inside, containers))
 
     def handle_endtag(self, tag):
         if self.unseen:
@@ -158,9 +189,11 @@ def main_text(html: str | None) -> str:
     reader.end_block()
     blocks = reader.blocks
     has_article = any(b[3] for b in blocks)
-    sizes = [(0.0, 0.0), *((float(len(t.split())), min(1.0, linked / len(t))) for t, linked, _, _ in blocks), (0.0, 0.0)]
+    sizes = [(0.0, 0.0), *((float(len(t.split())), min(1.0, linked / len(t))) for t, linked, *_ in blocks), (0.0, 0.0)]
+    unlinked = sum(max(0, len(t) - linked) for t, linked, *_ in blocks)
     kept = []
-    for i, (text, _, named, inside) in enumerate(blocks, 1):
+    for i, (text, _, named, inside, containers) in enumerate(blocks, 1):
+        named = named or any(not c.is_wrapper(unlinked) for c in containers)
         region = float(inside) if has_article else 0.5
         if is_main_text((*sizes[i], *sizes[i - 1], *sizes[i + 1], float(named), region)):
             kept.append(text)

@@ -112,6 +112,24 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == "" and main_text("<article>cut &am").startswith("cut")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="page has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar-left"', 'form id="page"'])
+def test_wrappers_are_not_named_after_their_layout(wrapper):
+    long = ("word " * 70).strip()
+    page = f"<body><{wrapper}><div class=sidebar>Some other links</div><h1>A title</h1><p>{long}</p><p>{long}</p></{wrapper.split()[0]}><footer>Us</footer>"
+    assert main_text(page).endswith(f"{long}\n{long}") and "links" not in main_text(page)
+
+
+def test_long_comments_stay_out():
+    long = ("word " * 70).strip()
+    page = f"<article><h1>A title</h1><p>{long}</p><div class=comments>{'<p>Reader says this and that at length.</p>' * 50}</div></article>"
+    assert main_text(page) == f"A title\n{long}"
+
+
+def test_head_may_lack_its_end_tag():
+    for start in ("<body>", ""):
+        assert main_text(f"<html><head><title>No</title><style>p {{}}</style><meta charset=utf-8>{start}<main><p>Text</p></main>") == "Text"
+
+
 def test_pages_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (2, None, "<main><p>Hällo</p></main>", 2)], "page_id bigint, url string, html string, text int")
     assert sorted(map(tuple, extracted_pages(pages).collect())) == [(1, "u", "", 0), (2, None, "Hällo", 5)]
