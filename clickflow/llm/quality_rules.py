@@ -2,9 +2,11 @@
 
 A few counts per document are turned into ratios.  For each language and source
 a KLL quantile sketch of each ratio gives its usual range, and a document far
-outside the range of its own group is dropped.  Sketches merge: a group with few
-documents uses the merged sketch of its language, a rare language that of the
-whole corpus.  Two fixed rules remain for texts too short or too repetitive to
+outside the range of its own group is dropped.  Sketches merge: the fewer
+documents a group has, the more its range follows the merged sketch of its language,
+and that of a rare language the sketch of the whole corpus.  A group may be more
+uniform than what it is merged into but never less, and its middle lies within the
+wider range, so a source full of faulty texts doesn't make them usual.  Two fixed rules remain for texts too short or too repetitive to
 compare.  Everything runs as Spark expressions.
 """
 
@@ -23,13 +25,15 @@ SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
-# Documents a group needs for cut-offs of its own.
+# Documents with which a group counts as much as what it is merged into.
 GROUP_SIZE = 300
 # A ratio may lie this many times the distance from median to outer quantile beyond the median ...
 REACH = 6.0
 # ... and at least this far from the median, so that a very uniform group doesn't drop ordinary texts.
 SLACK = {"symbols_per_word": 0.1, "word_length": 2.0, "dup_lines_share": 0.35, "repeated_share": 0.3}
 OUTER = (0.2, 0.8)
+# Words are longer in some languages than in others, so only a language's own range holds for this.
+BY_LANGUAGE = {"word_length"}
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -90,6 +94,22 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def _limits(range_: tuple[Column, Column, Column], slack: float) -> tuple[Column, Column]:
+    """Lowest and highest usual value for a middle and the distances to the quantiles below and above it."""
+    middle, below, above = range_
+    return middle - F.greatest(F.lit(slack), REACH * below), middle + F.greatest(F.lit(slack), REACH * above)
+
+
+def _within(own: tuple[Column, Column, Column], n: Column, wider: tuple[Column, Column, Column], slack: float,
+            bounded: bool = True) -> tuple[Column, Column, Column]:
+    """The range of a group of ``n`` documents, blended with the wider one and, if ``bounded``, kept within it."""
+    if bounded:
+        low, high = _limits(wider, slack)
+        own = F.least(F.greatest(own[0], low), high), F.least(own[1], wider[1]), F.least(own[2], wider[2])
+    share = n / (n + GROUP_SIZE)
+    return tuple(share * a + (1 - share) * b for a, b in zip(own, wider))
+
+
 def group_ranges(counts: DataFrame) -> DataFrame:
     """Per language and source, the lowest and highest usual value of each ratio.
 
@@ -107,14 +127,21 @@ def group_ranges(counts: DataFrame) -> DataFrame:
 
     by_lang = merged("lang", mark="lang").withColumnRenamed("lang", "_lang")
     joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["_lang"])).join(merged(mark="all"), F.lit(True))
-    ranges = []
-    for name in names:
-        sketch = F.when(F.col("_n") >= GROUP_SIZE, F.col(name)).when(
-            F.col("_n_lang") >= GROUP_SIZE, F.col(f"{name}_lang")).otherwise(F.col(f"{name}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (OUTER[0], 0.5, OUTER[1]))
-        slack = F.lit(SLACK[name])
-        ranges += [(middle - F.greatest(slack, REACH * (middle - low))).alias(f"{name}_low"),
-                   (middle + F.greatest(slack, REACH * (high - middle))).alias(f"{name}_high")]
+    parts = ("middle", "below", "above")
+
+    def columns(name: str, mark: str) -> tuple[Column, Column, Column]:
+        return tuple(F.col(f"_{name}_{part}{mark}") for part in parts)
+
+    for mark in ("", "_lang", "_all"):
+        found = {}
+        for name in names:
+            low, middle, high = (F.kll_sketch_get_quantile_double(f"{name}{mark}", F.lit(q)) for q in (OUTER[0], 0.5, OUTER[1]))
+            found |= {f"_{name}_{part}{mark}": value for part, value in zip(parts, (middle, middle - low, high - middle))}
+        joined = joined.withColumns(found)
+    for n, own, wider in (("_n_lang", "_lang", "_all"), ("_n", "", "_lang")):
+        joined = joined.withColumns({f"_{name}_{part}{own}": value for name in names for part, value in zip(parts, _within(
+            columns(name, own), F.col(n), columns(name, wider), SLACK[name], own == "" or name not in BY_LANGUAGE))})
+    ranges = [limit.alias(f"{name}_{side}") for name in names for side, limit in zip(("low", "high"), _limits(columns(name, ""), SLACK[name]))]
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *ranges)
 
 

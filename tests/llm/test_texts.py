@@ -41,6 +41,16 @@ def test_adaptive_rules_drop_odd_texts_only(spark, medium_dir):
     assert np.mean([r.kept == (r.quality == 1) for r in found]) > 0.98
 
 
+@pytest.mark.parametrize("size, share", [(299, 0.25), (300, 0.25), (400, 0.6)])
+def test_sources_full_of_faults_set_no_standard(spark, size, share):
+    # Texts with one symbol for each word are made up for the test.
+    clean = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, clean, "en", "good") for i in range(1500)]
+    rows += [(5000 + i, clean.replace(" ", " #") if i < share * size else clean, "en", "bad") for i in range(size)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {i for i, text, *_ in rows if "#" in text}
+
+
 def test_keys_hold_four_letters():
     keys, sizes = text_keys(["aB", "", "b, a"])
     assert sizes.tolist() == [2, 0, 3]
