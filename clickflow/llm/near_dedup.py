@@ -68,19 +68,24 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         at = upto
 
 
+def row_key() -> Column:
+    """Names a row by its id and text: never null, and different for different texts with equal ids."""
+    return F.xxhash64("doc_id", "text")
+
+
 def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, sketch``: the size of each shingle set, two hashes of it, and its smallest values."""
+    """``doc_id, row, n_shingles, set_a, set_b, sketch``: the size of each shingle set, two hashes of it, and its smallest values."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), int(mixed(s.view(np.uint64)).sum().astype(np.int64)), int(mixed(~s.view(np.uint64)).sum().astype(np.int64)), s[:RETAINED])
                     for s in shingle_sets(batch["text"], size)]
             n, a, b, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+                [batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
+                ["doc_id", "row", "n_shingles", "set_a", "set_b", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>")
+    return docs.select("doc_id", "text", row_key().alias("row")).mapInArrow(
+        sketch, "doc_id bigint, row bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>")
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
@@ -108,11 +113,12 @@ class Verifier:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["rep", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(sets, pa.binary())], ["rep", "shingles"])
 
         self.similarity = similarity
         self.sketches = classes
-        wanted = docs.select("doc_id", "text").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+        # Equal rows have one key, and one of them is enough.
+        wanted = docs.select(row_key().alias("rep"), "text").join(classes.select("rep"), "rep", "left_semi").dropDuplicates(["rep"])
         self.sets = wanted.mapInArrow(pack, "rep bigint, shingles binary").checkpoint()
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -216,7 +222,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
 
     Words are lower-cased (A-Z).  Documents are linked if the shared shingles of
     their sets are at least ``similarity`` of all their shingles; ``component_id``
-    is the smallest id reachable over links, the own one included.  Null texts
+    is the smallest id reachable over links, the own one included; it is null only
+    if all of these are.  Null texts
     and texts without words are linked with nothing; equal rows are near
     duplicates of each other; other columns are ignored.
     """
@@ -224,12 +231,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketched = sketches(docs, size).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
-    classes = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("_first")).select(
-        *same, F.col("_first.doc_id").alias("rep"), F.col("_first.sketch").alias("sketch"))
+    classes = sketched.where("n_shingles > 0").groupBy(*same).agg(
+        F.min(F.struct("row", "sketch")).alias("_first"), F.min("doc_id").alias("first_id")).select(
+        *same, "first_id", F.col("_first.row").alias("rep"), F.col("_first.sketch").alias("sketch"))
     postings = inverted_lists(classes, similarity).checkpoint()
     # The original of many edited copies shares most of its values, so it heads their lists.
-    heads = postings.groupBy("key").agg(F.max(F.struct("shared", (-F.col("rep")).alias("rep"))).alias("_h"), F.count(F.lit(1)).alias("n"))
-    lists = postings.join(heads.where("n > 1").select("key", (-F.col("_h.rep")).alias("head")), "key").checkpoint()
+    heads = postings.groupBy("key").agg(F.max(F.struct("shared", F.bitwise_not("rep").alias("rep"))).alias("_h"), F.count(F.lit(1)).alias("n"))
+    lists = postings.join(heads.where("n > 1").select("key", F.bitwise_not("_h.rep").alias("head")), "key").checkpoint()
     listed = classes.join(lists.select("rep").distinct(), "rep").select("rep", "n_shingles", "sketch").checkpoint()
     verify = Verifier(docs, listed, size, similarity)
 
@@ -240,8 +248,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     grouped = components(links).withColumnRenamed("node", "rep")
 
     # Then members of different groups.
-    found = components(links.union(tiled_links(lists, listed, grouped, verify))).toDF("rep", "component_id")
-
-    classes = classes.drop("sketch").join(found, "rep", "left").select(*same, F.coalesce("component_id", "rep").alias("component_id"))
+    found = components(links.union(tiled_links(lists, listed, grouped, verify))).toDF("rep", "component")
+    classes = classes.select(*same, "rep", "first_id").join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    first = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = classes.join(first, "component").select(*same, "component_id")
     return sketched.select("doc_id", *same).join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -77,6 +77,19 @@ def test_near_duplicates_match_all_pairs(odd_docs, monkeypatch, size, tile):
     assert len(set(group.values())) < len(group)
 
 
+def test_rows_without_id_join_their_group(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    near, other = text.replace("w50", "changed"), " ".join(f"v{i}" for i in range(100))
+    rows = [(7, text), (None, text), (None, text), (5, near), (None, near), (None, other), (None, other), (8, "alone"), (None, "")]
+    found = near_duplicates(spark.createDataFrame(rows[:5] + rows[7:], "doc_id bigint, text string"), 2).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(7, 5): 1, (5, 5): 1, (None, 5): 3, (8, 8): 1, (None, None): 1}
+    # Different texts with equal ids are different documents.
+    found = near_duplicates(spark.createDataFrame([(7, text), (5, other), (5, near), (None, other)], "doc_id bigint, text string"), 2).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(7, 5): 1, (5, 5): 2, (None, 5): 1}
+    found = near_duplicates(spark.createDataFrame(rows[5:7], "doc_id bigint, text string"), 2).collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(None, None)] * 2
+
+
 @pytest.mark.parametrize("retained", [1, 4, 100])
 def test_overlaps_within_the_smallest_values(retained):
     rng = np.random.default_rng(5)
