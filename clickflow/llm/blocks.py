@@ -56,7 +56,7 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         while at < len(batch):
             upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + block_bytes)))
             # Taking rows copies them, so that a block doesn't carry its batch along.
-            rows = pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"]).take(pa.array(range(at, min(upto, len(batch)))))
+            rows = batch.set_column(batch.schema.get_field_index("text"), "text", texts).take(pa.array(range(at, min(upto, len(batch)))))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=OPTIONS) as out:
                 out.write_batch(rows)
@@ -65,12 +65,12 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
 
 
 def stored_blocks(docs: DataFrame, job: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``block, docs`` of all rows of ``docs`` (``doc_id, text``), kept in the shared folder, and the number of key ranges.
+    """``block, docs`` of all rows of ``docs`` (``doc_id, text`` and what else it has), kept in the shared folder, and the number of key ranges.
 
     Storing them fixes which documents a block holds, whatever is computed again later.
     """
     path = run_dir(docs.sparkSession, job)
-    docs.select("doc_id", "text").mapInArrow(lambda batches: _pack(batches, block_bytes), "block bigint, docs binary").write.parquet(path)
+    docs.mapInArrow(lambda batches: _pack(batches, block_bytes), "block bigint, docs binary").write.parquet(path)
     blocks = docs.sparkSession.read.parquet(path)
     return blocks, 1 + blocks.select("block").count() // BLOCKS_PER_RANGE
 

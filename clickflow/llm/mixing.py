@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.words import word_count
-from clickflow.session import shared_dir
+from clickflow.session import numbered_rows, shared_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -67,10 +67,11 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
 
 
 def fair_queue_mix(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...] = WEIGHTS,
-                   repeats: int = MOST_REPEATS) -> DataFrame:
+                   repeats: int = MOST_REPEATS, carried: tuple[str, ...] = ()) -> DataFrame:
     """How much of each document the mix takes.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored
+    but for those named in ``carried``, which come back as they are.
     Returns ``doc_id, size, source_size, target, copies, taken``: ``copies`` is
     how often the mix holds the document and ``taken`` its words in all copies.
     The shuffle order is a hash of the id, so reruns agree; equal rows are
@@ -79,10 +80,10 @@ def fair_queue_mix(docs: DataFrame, size: Column | None = None, weights: tuple[f
     """
     shared_dir(docs.sparkSession)
     size = word_count(docs["text"]) if size is None else size
-    sized = docs.select("doc_id", "source", size.alias("size")).checkpoint()
+    sized = docs.select("doc_id", "source", size.alias("size"), *carried).checkpoint()
     targets = source_targets(sized, weights, repeats)
     queued = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id").alias("_turn"))
+        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id").alias("_turn"), *carried)
     sent = running_total(queued, ["source_no"], ["_turn", "doc_id", "size"], "size", "_sent").checkpoint()
 
     def finish(earlier_rounds: Column) -> Column:
@@ -99,11 +100,12 @@ def fair_queue_mix(docs: DataFrame, size: Column | None = None, weights: tuple[f
     taken = [F.when((F.col("size") > 0) & (finish(F.lit(i)) < F.lit(float("inf") if end is None else end)) & (F.lit(i) < rounds), 1)
              .otherwise(0) for i in range(repeats)]
     return sent.withColumn("copies", sum(taken[1:], taken[0])).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carried)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as it is taken; ``doc_id`` must be unique."""
-    mix = fair_queue_mix(docs, None, weights, repeats).where("copies > 0")
-    taken = mix.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(taken, docs["doc_id"] == taken["taken_id"]).select(*[docs[c] for c in docs.columns])
+    """The documents of the mix with all their columns, each as often as it is taken."""
+    rows = numbered_rows(docs)
+    mix = fair_queue_mix(rows, None, weights, repeats, ("_row",)).where("copies > 0")
+    taken = mix.select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("_taken"))
+    return rows.join(taken, "_row").select(docs.columns)

@@ -78,7 +78,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and ``text`` are ignored.  Windows are compared by 64-bit hashes.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks, ranges = stored_blocks(docs, "substring-dedup")
+    blocks, ranges = stored_blocks(docs.select("doc_id", "text"), "substring-dedup")
     sizes, looks = levels(window), blocks
 
     def narrowed(row: dict, upto: int) -> Words:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickflow.llm.blocks import Block, answers, range_ends, repeated_keys, stored_blocks
 from clickflow.llm.rolling import Hashes, mixed
@@ -127,7 +128,7 @@ def _judge(length: int):
     return judge
 
 
-def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_earlier_strings(docs: DataFrame, length: int = LENGTH, carried: list[str] | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, text`` of each row of ``docs`` without strings of earlier documents.
 
     A byte goes if a string of ``length`` bytes around it also occurs in a row
@@ -135,9 +136,11 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Strings are judged on the texts as given.  ``text`` is binary, since a cut
     may fall within a character; ``n_spans`` counts the cuts.  A null text
     counts as empty, rows with equal ids leave each other alone, and columns
-    beside ``doc_id`` and ``text`` are ignored.
+    beside ``doc_id`` and ``text`` are ignored, but those named in ``carried``
+    come back in the struct ``row``.
     """
-    blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "suffix-dedup", BLOCK_BYTES)
+    kept = [F.struct(*carried).alias("row")] if carried else []
+    blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *kept), "suffix-dedup", BLOCK_BYTES)
     shards = ranges * SHARDS_PER_RANGE
     seen = repeated_keys(blocks, lambda row: Strings(row["docs"], length).keys, ranges, "seen", exact=False)
     looks = blocks.join(seen, "block", "left")
@@ -176,10 +179,13 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     texts.append(block.text[start:end][~own].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [block.rows["doc_id"], pa.array(block.sizes), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()),
-                     pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "text"])
+                     pa.array(texts, pa.binary()), *([block.rows["row"]] if carried else [])], names)
 
-    return looks.join(verdicts, "block", "left").mapInArrow(
-        remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, text binary")
+    schema = StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, text binary")
+    if kept:
+        schema = schema.add("row", docs.select(*kept).schema["row"].dataType)
+    names = schema.names
+    return looks.join(verdicts, "block", "left").mapInArrow(remove, schema)
 
 
 PIECES = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("owners", pa.binary()), ("sizes", pa.binary()), ("text", pa.binary())])

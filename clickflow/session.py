@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +34,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/clickflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """``df`` with a number in ``_row`` that no other row has, stored in the shared folder so that it stays the same."""
+    path = run_dir(df.sparkSession, "numbered-rows")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(app: str = "clickflow", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
     builder = (

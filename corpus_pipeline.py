@@ -15,7 +15,7 @@ from clickflow.llm.mixing import mixed_documents
 from clickflow.llm.near_dedup import near_duplicates
 from clickflow.llm.pieces import encode_text
 from clickflow.llm.suffix_dedup import whole_characters, without_earlier_strings
-from clickflow.session import run_dir
+from clickflow.session import numbered_rows, run_dir
 from clickflow.sources.tables import read_table
 
 
@@ -25,16 +25,19 @@ def known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near duplicates, that with the smallest id; one without id only if none has any."""
+    rows = numbered_rows(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_copied_strings(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cuts strings out of texts that an earlier document has, and counts characters again."""
-    cut = without_earlier_strings(docs).select("doc_id", whole_characters(F.col("text")).alias("text"))
-    rest = docs.drop("text", "n_chars").join(cut, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cut = without_earlier_strings(docs, carried=rest).select("row.*", whole_characters(F.col("text")).alias("text"))
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

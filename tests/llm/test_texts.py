@@ -183,6 +183,19 @@ def test_pieces_equal_those_of_the_library(tokens, odd_docs):
     assert encoding_digests(odd_docs).count() == odd_docs.count()
 
 
+def test_stages_keep_rows_without_id_and_repeated_rows_apart(spark):
+    # Numbered words are made up for the test.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    first = corpus_pipeline.first_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in first) == Counter([(1, a), (None, b), (2, c), (2, d)])
+    cut = corpus_pipeline.without_copied_strings(spark, docs, "")
+    assert cut.columns == docs.columns and Counter(r.doc_id for r in cut.collect()) == Counter(i for i, _ in rows)
+    mixed = corpus_pipeline.weighted_mix(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows)
+
+
 def test_pipeline_stages_pass_documents_on(tokens, spark, odd_docs, no_docs):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     for docs in (odd_docs.select(columns), no_docs.select(columns)):
