@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickflow.llm.language_id import identified_languages, text_keys
+from clickflow.llm.language_id import held_out, identified_languages, text_keys
 from clickflow.llm.mixing import fair_queue_mix, mixed_documents, source_targets
 from clickflow.llm.page_text import extracted_pages, main_text
 from clickflow.llm.pieces import decode_ids, default_model, encode_text, encoding_digests, merger
@@ -64,6 +64,20 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.97 and np.mean([r.rejected for r in found]) < 0.02
 
 
+def test_rare_languages_have_their_own_range(spark):
+    # Random words of two alphabets are made up for the test; the rare language has far more letters and is harder to predict.
+    rng = random.Random(3)
+
+    def text(letters: str) -> str:
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
+
+    common, rare = "abcdef", "".join(chr(0x4E00 + i) for i in range(300))
+    rows = [(i, text(rare if i % 500 == 0 else common), "rare" if i % 500 == 0 else "common") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = identified_languages(docs).join(docs.where("lang = 'rare'"), "doc_id").where(held_out()).collect()
+    assert found and all(r.lang_pred == "rare" and not r.rejected for r in found)
+
+
 def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     found = {r.doc_id: r.lang_pred for r in identified_languages(odd_docs).collect()}
     for r in odd_docs.collect():
