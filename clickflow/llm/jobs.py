@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.importance import importance_sample
 from clickflow.llm.language_id import identified_languages
+from clickflow.llm.middle import fill_in_middle, restored_text
 from clickflow.llm.mixing import fair_queue_mix
 from clickflow.llm.near_dedup import near_duplicates
 from clickflow.llm.page_text import extracted_pages
@@ -74,3 +76,15 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     return encoding_digests(read_table(spark, base, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Form, cuts and digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    moved = fill_in_middle(read_table(spark, base, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Importance weights of every document towards the benchmark's texts, and the rank of those drawn."""
+    return importance_sample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
