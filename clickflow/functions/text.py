@@ -25,7 +25,7 @@ def split_fields(c: Column | str, sep: str = " ") -> Column:
     if sep == " ":
         stripped = F.rtrim(c)  # rtrim removes U+0020 only, never tabs
     else:
-        stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+        stripped = F.regexp_replace(c, rf"(?:{pattern})+\z", "")
     return (
         F.when((stripped == "") & (c != ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pattern, -1))

@@ -20,7 +20,7 @@ from clickflow.functions.weblog import clf_time_from_fields, parse_access_lines
 from clickflow.operators.once import compute_once
 from clickflow.operators.partitioning import partition_profile, repartition_by_key
 from clickflow.operators.topk import top_k, top_n_per_group
-from clickflow.operators.windows import row_number_within, shifted_within
+from clickflow.operators.visits import with_visits
 from clickflow.session import run_dir
 from clickflow.sources.sinks import read_pair_lines, sink_text
 from clickflow.sources.tables import read_table
@@ -181,10 +181,10 @@ def referrer_hosts(lines: DataFrame) -> DataFrame:
     """Hits per referring host over lines with more than 10 fields.
 
     The host is taken from the quoted referrer URL as written (case kept);
-    ``"-"`` stays ``-`` and a referrer that is not a URL has a null host.
+    a carriage return after the quote is ignored, ``"-"`` stays ``-`` and a referrer that is not a URL has a null host.
     """
     f = access_fields(lines)
-    referrer = F.regexp_replace(F.get("_f", 10), r'^"|"$', "")
+    referrer = F.regexp_replace(F.get("_f", 10), r'^"|"\r?\z', "")
     host = F.when(referrer == "-", F.lit("-")).otherwise(
         F.nullif(F.regexp_extract(referrer, URL_HOST, 1), F.lit(""))
     )
@@ -222,31 +222,14 @@ def hourly_status_classes(lines: DataFrame) -> DataFrame:
 def sessions_of_clients(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits per client: distinct well-formed hits split where the logged time jumps by more than the gap.
 
-    Rows ``(client_ip, session_start, session_end, hits)``.  Hits are
-    numbered per client from a range-sorted checkpoint and each hit meets its
-    predecessor through an equi-join on (client, position), so a crawler
-    holding a large share of the log is still handled by many tasks.
-    Session starts are numbered the same way, and each session ends just
-    before the next start.
+    Rows ``(client_ip, session_start, session_end, hits)``.  One sorted pass finds the visits
+    (see :mod:`clickflow.operators.visits`), so a crawler holding a large share of
+    the log is still handled by many tasks.
     """
     hits = distinct_hits(lines, F.col("client_ip"), F.col("ts"))
-    order = [F.col("ts").asc(), F.col("file_name").asc(), F.col("line_no").asc()]
-    numbered = row_number_within(hits, ["client_ip"], order, "_rn")
-    with_prev = shifted_within(numbered, ["client_ip"], "_rn", "ts", "_prev")
-    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_prev"))
-    starts = with_prev.where(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000)).select(
-        "client_ip", F.col("_rn").alias("_start"), F.col("ts").alias("session_start")
-    )
-    ordered_starts = row_number_within(starts, ["client_ip"], [F.col("_start").asc()], "_s")
-    with_next = shifted_within(ordered_starts, ["client_ip"], "_s", "_start", "_next", -1)
-    last = numbered.groupBy("client_ip").agg(F.max("_rn").alias("_last"))
-    bounds = with_next.join(last, "client_ip").withColumn(
-        "_end", F.coalesce(F.col("_next") - 1, F.col("_last"))
-    )
-    ends = numbered.select("client_ip", F.col("_rn").alias("_end"), F.col("ts").alias("session_end"))
-    return bounds.join(ends, ["client_ip", "_end"]).select(
-        "client_ip", "session_start", "session_end", (F.col("_end") - F.col("_start") + 1).alias("hits")
-    )
+    visits = with_visits(hits, "client_ip", "ts", ["file_name", "line_no"], gap_seconds=gap_seconds)
+    return visits.groupBy("client_ip", F.col("visit_start").alias("session_start")).agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("hits"))
 
 
 def daily_visitors_approx(lines: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -22,7 +22,7 @@ from clickflow.operators.once import compute_once
 from clickflow.operators.windows import global_row_number, row_number_within, shifted_within, window_global_agg
 from clickflow.operators.rangejoin import bounded_broadcast
 from clickflow.session import shared_dir
-from clickflow.sources.files import infer_json_schema, sql_over_views
+from clickflow.sources.files import infer_json_schema, scan_json_lines, sql_over_views
 from clickflow.sources.tables import read_table
 
 SCORE_COLUMNS = ["clazz", "name", "score"]
@@ -73,6 +73,19 @@ def score_rows(lines: DataFrame) -> DataFrame:
     return score_objects(lines).where(F.col("clazz").isNotNull() & F.col("score").isNotNull())
 
 
+def read_score_rows(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`score_rows`, read through the schema inferred from them.
+
+    Other lines and other members have no say in the schema.  A name is text, whatever type is inferred for it.
+    """
+    v = F.col("_v")
+    valid = parsed_objects(lines).where(integer_member(v, "clazz").isNotNull() & integer_member(v, "score").isNotNull())
+    inferred = infer_json_schema(valid, parsed="_v").where(F.col("column_name").isin(SCORE_COLUMNS)).collect()
+    types = {"clazz": "BIGINT", "name": "STRING", "score": "BIGINT"} | {r.column_name: r.data_type for r in inferred}
+    rows = scan_json_lines(valid, schema=", ".join(f"{c} {types[c]}" for c in SCORE_COLUMNS), parsed="_v")
+    return rows.withColumn("name", F.col("name").cast("string"))
+
+
 def peer_stats(rows: DataFrame) -> DataFrame:
     """Per (clazz, score), descending: rank, dense rank and running count/sum/min/max.
 
@@ -154,7 +167,7 @@ def score_schema_inference(spark: SparkSession, base: str) -> DataFrame:
 
 def class_top3_scores(spark: SparkSession, base: str) -> DataFrame:
     """Rows with the top three scores per class, ranked by SQL over a view of the score rows."""
-    return top3_scores(_rows(spark, base))
+    return top3_scores(read_score_rows(read_table(spark, base, "score_json")))
 
 
 def top3_scores(rows: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def table_create(spark: SparkSession, name: str, ddl: str, sep: str = ",", location: str | None = None) -> None:
     """Create a delimited-text catalog table unless one of that name exists.
 
-    Fields are stored and read as written: no quote or escape character, and
-    no trimming of surrounding spaces (the CSV writer trims by default).
+    Fields are stored and read as written: no quote or escape character,
+    no trimming of surrounding spaces (the CSV writer trims by default), and rows end at line feeds alone.
     """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
-        f"OPTIONS (sep '{sep}', quote '', escape '', header 'false', "
+        f"OPTIONS (sep '{sep}', lineSep '\\n', quote '', escape '', header 'false', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'){loc}"
     )
 

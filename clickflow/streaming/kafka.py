@@ -49,6 +49,12 @@ def key_state(records: DataFrame) -> DataFrame:
     )
 
 
+def reading_progress(records: DataFrame) -> DataFrame:
+    """Per topic and partition, the smallest and largest offset consumed and the number of records."""
+    return records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records"))
+
+
 def receive_and_count(spark: SparkSession, streams: list[DataFrame], out: str) -> DataFrame:
     """Merge reader streams, log every received record durably, then count its words.
 
@@ -94,3 +100,9 @@ def kafka_receiver_word_count(spark: SparkSession, base: str) -> DataFrame:
 def kafka_key_state(spark: SparkSession, base: str) -> DataFrame:
     state = key_state(replay_topics(spark, base, RECORD_TABLE, TOPICS))
     return count_stream(spark, state, run_dir(spark, "kafka_key_state"), ["key"])
+
+
+def kafka_topic_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How far reading has come in each topic and partition, kept as stream state."""
+    progress = reading_progress(replay_topics(spark, base, RECORD_TABLE, TOPICS))
+    return count_stream(spark, progress, run_dir(spark, "kafka_topic_lag"), ["topic", "partition"])

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions.net import ipv4_to_long
 from clickflow.functions.weblog import parse_access_lines
 from clickflow.operators.rangejoin import range_join_next
-from clickflow.plans.access_log import unique_visitors_approx
+from clickflow.plans.access_log import referrer_hosts, unique_visitors_approx
 from clickflow.plans.geo import parse_range_lines, usable_ranges
-from clickflow.plans.scores import score_rows, top3_scores, with_peer_stat
+from clickflow.plans.people import STUDENT_DDL, student_rows
+from clickflow.plans.scores import read_score_rows, score_rows, top3_scores, with_peer_stat
+from clickflow.session import run_dir
+from clickflow.sources.catalog import table_create, table_load_overwrite
 from clickflow.sources.files import int_field
 from clickflow.sources.sinks import read_pair_lines, sink_text
 from clickflow.streaming.ranking import SNAPSHOT_BATCHES, top_k_stream
@@ -86,3 +92,26 @@ def test_many_batches_rank_like_one(spark, scratch):
         return sorted(tuple(r) for r in top_k_stream(spark, counts, scratch + out, ["grp"], "word", "count", 2).collect())
 
     assert ranking(1, "/many") == ranking(1000, "/one")
+
+
+def test_scores_read_through_their_inferred_schema(spark):
+    odd = ['{"clazz": "x", "score": 1}', '{"clazz": 1, "score": 1.5}', '{"clazz": 1, "Score": 2}', "[1]", "{", '{"CLAZZ": {}, "clazz": 2, "score": 3}']
+    good = ['{"clazz": 1, "name": "a", "score": 5, "Name": 7}', '{"score": 4, "clazz": 1}', '{"clazz": 1, "name": null, "score": 4}']
+    rows = read_score_rows(_lines(spark, *odd, *good))
+    assert rows.schema.simpleString() == "struct<clazz:bigint,name:string,score:bigint>"
+    assert Counter(map(tuple, rows.collect())) == Counter([(2, None, 3), (1, "a", 5), (1, None, 4), (1, None, 4)])
+    assert read_score_rows(_lines(spark, *odd[:5])).collect() == []
+
+
+def test_student_names_keep_line_breaks(spark):
+    table = f"students_{uuid.uuid4().hex[:8]}"
+    table_create(spark, table, STUDENT_DDL, ",", run_dir(spark, table))
+    lines = ["1,a\rb,20", "2,x,,\r", "3, Ana ,30", '4,"q",\r', "5,,,"]
+    stored = table_load_overwrite(spark, table, student_rows(_lines(spark, *lines)))
+    assert sorted(map(tuple, stored.collect())) == [(1, "a\rb", 20), (2, "x", None), (3, " Ana ", 30), (4, '"q"', None), (5, None, None)]
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_missing_referrer_before_a_line_break(spark):
+    rows = referrer_hosts(_lines(spark, 'i - - [t z] "GET / H" 200 1 "-"\r x', 'i - - [t z] "GET / H" 200 1 "-" x')).collect()
+    assert {r.host: r.hits for r in rows} == {"-": 2}
