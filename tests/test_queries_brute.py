@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -186,3 +187,33 @@ def test_socket_batch_export_sums_to_running_totals(spark, table_dir):
     for r in _table(table_dir, "socket_lines"):
         expected.update(_tokens(r["value"]))
     assert exported == expected
+
+
+def test_search_best_files_match_python(spark, table_dir):
+    counts, files = defaultdict(Counter), set()
+    for r in _table(table_dir, "text_lines"):
+        files.add(r["file_name"])
+        for w in filter(None, r["line"].split(" ")):
+            counts[w][r["file_name"]] += 1
+    expected = set()
+    for search in {_dec(r["value"]) for r in _records(table_dir) if r["topic"] == "feed.search" and r["value"] is not None}:
+        scores = Counter()
+        for w in set(filter(None, search.split(" "))) & counts.keys():
+            rarity = round(math.log(len(files) / len(counts[w])) * 1_000_000)
+            for f, n in counts[w].items():
+                scores[f] += n * rarity
+        best = sorted(scores, key=lambda f: (-scores[f], f))[:10]
+        expected |= {(search, i + 1, f, scores[f] / 1_000_000) for i, f in enumerate(best)}
+    assert {tuple(r) for r in text.search_best_files(spark, table_dir).collect()} == expected
+
+
+def test_words_that_all_files_hold(spark):
+    lines = spark.createDataFrame([(f"f{i:02d}", f"the w{i}" + " rare" * (i == 14)) for i in range(15)], "file_name string, line string")
+    searches = spark.createDataFrame([("the",), ("rare the",), ("rare",), (" ",), ("absent",)], "search string")
+    found = defaultdict(list)
+    for r in text.best_files(searches, lines).orderBy("search", "position").collect():
+        found[r.search].append((r.file_name, r.score))
+    first = [(f"f{i:02d}", 0.0) for i in range(10)]
+    rare = ("f14", round(math.log(15), 6))
+    assert found == {"the": first, "rare the": [rare, *first[:9]], "rare": [rare]}
+    assert {r.weight for r in text.word_weights(lines).where("word = 'the'").collect()} == {0.0}

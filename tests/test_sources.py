@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.plans.people import STUDENT_DDL, embedded_database_url, student_rows
+from clickflow.plans.people import PERSON_COLUMN_TYPES, STUDENT_DDL, embedded_database_url, student_rows, sync_persons
 from clickflow.sources import (
     apply_schema, infer_json_schema, read_pair_lines, scan_delimited, scan_jdbc, sink_jdbc_append, sink_text,
     table_create, table_load_overwrite,
 )
 from clickflow.sources.files import scan_json_lines
+from clickflow.sources.jdbc import sink_jdbc_replace
 
 
 def test_text_sink_round_trip_and_refuses_existing_folder(spark, scratch):
@@ -112,3 +113,37 @@ def test_text_folder_stream_counts_new_files(spark, scratch):
     lines = stream_lines(spark, "text", folder)
     got = count_stream(spark, running_counts(word_events(lines, "value")), f"{scratch}/job", ["word"])
     assert {r.word: r["count"] for r in got.collect()} == {"a": 2, "b": 1}
+
+
+@pytest.fixture()
+def person_database():
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def _persons(spark, url):
+    return {tuple(r) for r in spark.read.jdbc(url, "person").collect()}
+
+
+def test_person_table_follows_the_file(spark, scratch, person_database):
+    # Person lines made up for the test.
+    runs = [(["1 Ana 20", "1 Ana 20", "2 Bo 30", "x"], {(1, "Ana", 20), (2, "Bo", 30)}),
+            (["1 Ana 21", "3 ana 5", "3 Ana 5", "2 Bo 30", "4 é中 -1 more"], {(1, "Ana", 21), (2, "Bo", 30), (4, "é中", -1)}),
+            (["9 Zoe 1", "2 Bo 30", "2 Bo 31"], {(9, "Zoe", 1)}), ([], set())]
+    for i, (lines, expected) in enumerate(runs):
+        for again in range(2):
+            sync_persons(spark.createDataFrame([(x,) for x in lines], "line string"), person_database, f"{scratch}/{i}-{again}")
+            assert _persons(spark, person_database) == expected
+    left_out = spark.read.parquet(f"{scratch}/1-0").collect()
+    assert {(r.reason, r.line) for r in left_out} == {("ambiguous", "3 ana 5"), ("ambiguous", "3 Ana 5")}
+    assert [(r.reason, r.line) for r in spark.read.parquet(f"{scratch}/0-0").collect()] == [("invalid", "x")]
+
+
+def test_a_failed_sync_leaves_the_table_alone(spark, scratch, person_database):
+    sync_persons(spark.createDataFrame([("1 Ana 20",)], "line string"), person_database, f"{scratch}/a")
+    rows = spark.createDataFrame([(1, "Ana", 21), (2, "Bo", 3), (2, "Bo", 4)], "id int, name string, age int")
+    connection = spark._jvm.java.sql.DriverManager.getConnection(person_database)
+    connection.createStatement().executeUpdate('CREATE UNIQUE INDEX one_row ON person ("id")')
+    connection.close()
+    with pytest.raises(Exception):  # two rows of one id break the index
+        sink_jdbc_replace(rows, person_database, "person", "id", column_types=PERSON_COLUMN_TYPES)
+    assert _persons(spark, person_database) == {(1, "Ana", 20)}
