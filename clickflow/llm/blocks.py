@@ -25,6 +25,8 @@ from clickflow.session import run_dir
 BLOCK_BYTES = 2 << 20
 # Blocks whose keys meet in one range on average; bounds the memory of a task.
 BLOCKS_PER_RANGE = 16
+# Answers up to this size in all go to every task, so that documents stay where they are.
+SENT_BYTES = 64 << 20
 OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd")
 
 
@@ -128,3 +130,9 @@ def repeated_keys(looks: DataFrame, keys_of: Callable[[dict], np.ndarray], range
     sent = looks.mapInArrow(send, "block bigint, range int, keys binary")
     found = sent.groupBy("range").applyInArrow(lambda group: _shared(group, kind), "block bigint, range int, bits binary")
     return found.groupBy("block").agg(F.collect_list(F.struct("range", "bits")).alias(name)).checkpoint()
+
+
+def with_answers(looks: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """``looks`` with column ``name`` of ``found``, the answers for each block; null where a block has none."""
+    size = found.agg(F.sum(F.aggregate(name, F.lit(0).cast("bigint"), lambda total, part: total + F.length(part["bits"])))).first()[0]
+    return looks.join(F.broadcast(found) if (size or 0) <= SENT_BYTES else found, "block", "left")

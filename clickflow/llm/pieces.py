@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words remembered by one Python worker before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+# Words in each half of a Python worker's memory.  When one half is full the other starts afresh, so words in use stay.
+REMEMBERED_WORDS = 150_000
 
 
 def default_model() -> str:
@@ -52,6 +52,7 @@ class PairMerger:
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in longer))
         self.word = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word (or any text without the library's normalisation)."""
@@ -91,8 +92,11 @@ class PairMerger:
         """Ids of each text as little-endian 32-bit integers; null counts as empty."""
         split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
+            self.known, self.before = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        again = new & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        self._learn(new - again)
         first = np.array([self.library.bos_id()] * begin, "<u4").tobytes()
         last = np.array([self.library.eos_id()] * end, "<u4").tobytes()
         return [first + b"".join(map(self.known.__getitem__, words)) + last for words in split]

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickflow.llm.blocks import Block, answers, repeated_keys, stored_blocks
+from clickflow.llm.blocks import Block, answers, repeated_keys, stored_blocks, with_answers
 from clickflow.llm.rolling import Hashes, mixed
 from clickflow.llm.sampling import smallest_within
 from clickflow.llm.words import word_spans
@@ -89,7 +89,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     for level, size in enumerate(sizes):
         found = repeated_keys(looks, lambda row, n=level, s=size: narrowed(row, n).keys(s)[0], ranges, f"level_{level}")
-        looks = looks.join(found, "block", "left")
+        looks = with_answers(looks, found, f"level_{level}")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

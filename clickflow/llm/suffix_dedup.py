@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickflow.llm.blocks import Block, answers, range_ends, repeated_keys, stored_blocks
+from clickflow.llm.blocks import Block, answers, range_ends, repeated_keys, stored_blocks, with_answers
 from clickflow.llm.rolling import Hashes, mixed
 from clickflow.llm.sampling import smallest_within
 from clickflow.llm.suffixes import shared_prefixes, suffix_order
@@ -143,7 +143,7 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH, carried: list
     blocks, ranges = stored_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *kept), "suffix-dedup", BLOCK_BYTES)
     shards = ranges * SHARDS_PER_RANGE
     seen = repeated_keys(blocks, lambda row: Strings(row["docs"], length).keys, ranges, "seen", exact=False)
-    looks = blocks.join(seen, "block", "left")
+    looks = with_answers(blocks, seen, "seen")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +185,7 @@ def without_earlier_strings(docs: DataFrame, length: int = LENGTH, carried: list
     if kept:
         schema = schema.add("row", docs.select(*kept).schema["row"].dataType)
     names = schema.names
-    return looks.join(verdicts, "block", "left").mapInArrow(remove, schema)
+    return with_answers(looks, verdicts, "copies").mapInArrow(remove, schema)
 
 
 PIECES = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("owners", pa.binary()), ("sizes", pa.binary()), ("text", pa.binary())])

@@ -103,6 +103,28 @@ def build(points: np.ndarray, keep: int = LINKS, beam: int = BEAM) -> np.ndarray
             width = count[some].max()
             links[ends[some]] = prune(points, ends[some], np.concatenate([links[ends[some]], extra[some, :width]], 1), keep)
         at += len(new)
+    return connected(points, links)
+
+
+def reached(links: np.ndarray) -> np.ndarray:
+    """Marks the points that a search can get to."""
+    seen, edge = np.zeros(len(links), bool), np.zeros(min(1, len(links)), np.int64)
+    while len(edge):
+        seen[edge] = True
+        edge = np.unique(links[edge])
+        edge = edge[edge >= 0]
+        edge = edge[~seen[edge]]
+    return seen
+
+
+def connected(points: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """``links`` with more of them, so that every point is reached: pruning can take away a point's only incoming link."""
+    while len(lost := np.flatnonzero(~reached(links))):
+        nearest = search(points, links, points[lost])[0][:, 0]
+        near, first = np.unique(nearest, return_index=True)
+        more = np.full((len(links), 1), -1, np.int32)
+        more[near, 0] = lost[first]
+        links = np.concatenate([links, more], 1)
     return links
 
 

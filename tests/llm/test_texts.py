@@ -217,3 +217,21 @@ def test_pipeline_stages_pass_documents_on(tokens, spark, odd_docs, no_docs):
             docs = stage(spark, docs, "").checkpoint()
             assert docs.columns == columns, name
         assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == docs.count()
+
+
+@pytest.mark.parametrize("n", [2, 3, 4, 6, 11, 20])
+def test_small_tables_give_every_candidate(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 3)).round(3)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(rows, F.lit(True)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert found == {i: [j for j in np.argsort(-(unit @ unit[i]), kind="stable").tolist() if j != i][:5] for i in range(n)}
+
+
+def test_signs_are_not_letters(spark):
+    rows = [(i, text, "en" if i % 2 else "de") for i, text in enumerate(["the cat and the dog", "der Hund und die Katze"] * 40)]
+    rows += [(200, "😀😀😀", None), (201, "12 - 3", None), (202, "𝒜𝒷𝒸", None)]
+    found = {r.doc_id: r.lang_pred for r in identified_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert found[200] == found[201] == "und" != found[202]
