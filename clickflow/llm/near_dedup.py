@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.components import components
 from clickflow.llm.rolling import Hashes, mixed
 from clickflow.llm.words import word_spans
+from clickflow.operators.rangejoin import bounded_broadcast
 from clickflow.session import shared_dir
 
 SHINGLE = 5
@@ -117,8 +118,9 @@ class Verifier:
 
         self.similarity = similarity
         self.sketches = classes
-        # Equal rows have one key, and one of them is enough.
-        wanted = docs.select(row_key().alias("rep"), "text").join(classes.select("rep"), "rep", "left_semi").dropDuplicates(["rep"])
+        # Few texts need this, so they are picked where they are.  Equal rows have one key, and one of them is enough.
+        picked = bounded_broadcast(classes.select("rep"))[0]
+        wanted = docs.select(row_key().alias("rep"), "text").join(picked, "rep", "left_semi").dropDuplicates(["rep"])
         self.sets = wanted.mapInArrow(pack, "rep bigint, shingles binary").checkpoint()
 
     def links(self, pairs: DataFrame) -> DataFrame:

@@ -9,8 +9,31 @@ from __future__ import annotations
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+STEP = 1 << 12
+
+
+def _first_powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+class Powers:
+    """Powers of ``base`` modulo 2**64, each the product of one from a table of the first ``STEP`` and one of their multiples."""
+
+    def __init__(self, base: int):
+        self.low, self.leap = _first_powers(base, STEP), pow(base, STEP, 1 << 64)
+
+    def upto(self, n: int) -> np.ndarray:
+        """The first ``n`` powers."""
+        return np.multiply.outer(_first_powers(self.leap, -(-n // STEP)), self.low).ravel()[:n]
+
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        high = _first_powers(self.leap, int(exponents.max(initial=0)) // STEP + 1)
+        return self.low[exponents % STEP] * high[exponents // STEP]
+
+
+POWERS, INVERSES = Powers(BASE), Powers(pow(BASE, -1, 1 << 64))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -30,21 +53,15 @@ class Hashes:
     """Window hashes over ``values``: bytes, or 64-bit numbers that are scrambled already."""
 
     def __init__(self, values: np.ndarray):
-        n = len(values) + 1
-        if len(_powers[0]) < n:  # grown once per worker to its longest batch
-            for i, base in enumerate((BASE, _INVERSE)):
-                steps = np.full(n, base, np.uint64)
-                steps[0] = 1
-                _powers[i] = np.cumprod(steps, dtype=np.uint64)
-        self.upto = np.zeros(n, np.uint64)
+        self.upto = np.zeros(len(values) + 1, np.uint64)
         terms = SCRAMBLED[values] if values.dtype == np.uint8 else values
-        np.cumsum(terms * _powers[0][:n - 1], out=self.upto[1:])
+        np.cumsum(terms * POWERS.upto(len(values)), out=self.upto[1:])
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the windows from ``start`` up to and without ``end``."""
-        return mixed((self.upto[end] - self.upto[start]) * _powers[1][start])
+        return mixed((self.upto[end] - self.upto[start]) * INVERSES.at(start))
 
     def windows(self, size: int) -> np.ndarray:
         """Hashes of all windows of ``size`` values, in order."""
         n = max(0, len(self.upto) - size)
-        return mixed((self.upto[size:] - self.upto[:n]) * _powers[1][:n]) if n else np.zeros(0, np.uint64)
+        return mixed((self.upto[size:] - self.upto[:n]) * INVERSES.upto(n)) if n else np.zeros(0, np.uint64)
