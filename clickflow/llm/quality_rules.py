@@ -5,7 +5,7 @@ a KLL quantile sketch of each ratio gives its usual range, and a document far
 outside the range of its own group is dropped.  Sketches merge: the fewer
 documents a group has, the more its range follows the merged sketch of its language,
 and that of a rare language the sketch of the whole corpus.  A group may be more
-uniform than what it is merged into but never less, and its middle lies within the
+uniform than what it is merged into (up to twice) but never less, and its middle lies within the
 wider range, so a source full of faulty texts doesn't make them usual.  Two fixed rules remain for texts too short or too repetitive to
 compare.  Everything runs as Spark expressions.
 """
@@ -27,10 +27,11 @@ MIN_WORDS = 50
 MOST_REPEATED = 0.5
 # Documents with which a group counts as much as what it is merged into.
 GROUP_SIZE = 300
-# A ratio may lie this many times the distance from median to outer quantile beyond the median ...
-REACH = 6.0
-# ... and at least this far from the median, so that a very uniform group doesn't drop ordinary texts.
-SLACK = {"symbols_per_word": 0.1, "word_length": 2.0, "dup_lines_share": 0.35, "repeated_share": 0.3}
+# A ratio may lie this many times the distance from median to outer quantile beyond the median.  Most texts repeat nothing,
+# so an outer quantile says less about those that do.
+REACH = {"symbols_per_word": 15.0, "word_length": 15.0, "dup_lines_share": 80.0, "repeated_share": 80.0}
+# Where median and outer quantile are equal, so that a group has no spread to go by, it may lie this far from the median.
+SLACK = {"symbols_per_word": 0.1, "word_length": 2.0, "dup_lines_share": 0.5, "repeated_share": MOST_REPEATED}
 OUTER = (0.2, 0.8)
 # Words are longer in some languages than in others, so only a language's own range holds for this.
 BY_LANGUAGE = {"word_length"}
@@ -94,18 +95,21 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def _limits(range_: tuple[Column, Column, Column], slack: float) -> tuple[Column, Column]:
-    """Lowest and highest usual value for a middle and the distances to the quantiles below and above it."""
-    middle, below, above = range_
-    return middle - F.greatest(F.lit(slack), REACH * below), middle + F.greatest(F.lit(slack), REACH * above)
+Range = tuple[Column, Column, Column]
 
 
-def _within(own: tuple[Column, Column, Column], n: Column, wider: tuple[Column, Column, Column], slack: float,
-            bounded: bool = True) -> tuple[Column, Column, Column]:
+def _limits(range_: Range, name: str) -> tuple[Column, Column]:
+    """Lowest and highest usual value of a ratio for a middle and the distances to the quantiles below and above it."""
+    middle, *spreads = range_
+    below, above = (F.when(spread > 0, REACH[name] * spread).otherwise(SLACK[name]) for spread in spreads)
+    return middle - below, middle + above
+
+
+def _within(own: Range, n: Column, wider: Range, name: str, bounded: bool = True) -> Range:
     """The range of a group of ``n`` documents, blended with the wider one and, if ``bounded``, kept within it."""
     if bounded:
-        low, high = _limits(wider, slack)
-        own = F.least(F.greatest(own[0], low), high), F.least(own[1], wider[1]), F.least(own[2], wider[2])
+        low, high = _limits(wider, name)
+        own = F.least(F.greatest(own[0], low), high), *(F.least(F.greatest(a, b / 2), b) for a, b in zip(own[1:], wider[1:]))
     share = n / (n + GROUP_SIZE)
     return tuple(share * a + (1 - share) * b for a, b in zip(own, wider))
 
@@ -129,7 +133,7 @@ def group_ranges(counts: DataFrame) -> DataFrame:
     joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["_lang"])).join(merged(mark="all"), F.lit(True))
     parts = ("middle", "below", "above")
 
-    def columns(name: str, mark: str) -> tuple[Column, Column, Column]:
+    def columns(name: str, mark: str) -> Range:
         return tuple(F.col(f"_{name}_{part}{mark}") for part in parts)
 
     for mark in ("", "_lang", "_all"):
@@ -140,8 +144,8 @@ def group_ranges(counts: DataFrame) -> DataFrame:
         joined = joined.withColumns(found)
     for n, own, wider in (("_n_lang", "_lang", "_all"), ("_n", "", "_lang")):
         joined = joined.withColumns({f"_{name}_{part}{own}": value for name in names for part, value in zip(parts, _within(
-            columns(name, own), F.col(n), columns(name, wider), SLACK[name], own == "" or name not in BY_LANGUAGE))})
-    ranges = [limit.alias(f"{name}_{side}") for name in names for side, limit in zip(("low", "high"), _limits(columns(name, ""), SLACK[name]))]
+            columns(name, own), F.col(n), columns(name, wider), name, own == "" or name not in BY_LANGUAGE))})
+    ranges = [limit.alias(f"{name}_{side}") for name in names for side, limit in zip(("low", "high"), _limits(columns(name, ""), name))]
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *ranges)
 
 

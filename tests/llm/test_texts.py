@@ -51,6 +51,19 @@ def test_sources_full_of_faults_set_no_standard(spark, size, share):
     assert {r.doc_id for r in found if not r.kept} == {i for i, text, *_ in rows if "#" in text}
 
 
+def test_each_source_is_judged_by_its_own_spread(spark):
+    # Texts of numbered words are made up for the test; the mean word length varies ten times as much in one source.
+    def text(mean: float) -> str:
+        total = round(60 * mean)
+        return " ".join(f"{i:0{total // 60 + (i < total % 60)}}" for i in range(60))
+
+    rng = random.Random(5)
+    rows = [(i, text(6 + rng.uniform(-1, 1) * (0.1 if i % 2 else 1.0)), "en", "narrow" if i % 2 else "wide") for i in range(3000)]
+    rows += [(5000, text(8.4), "en", "wide"), (5001, text(8.4), "en", "narrow")]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).where("not kept")
+    assert [r.doc_id for r in found.collect()] == [5001]
+
+
 def test_keys_hold_four_letters():
     keys, sizes = text_keys(["aB", "", "b, a"])
     assert sizes.tolist() == [2, 0, 3]
@@ -235,3 +248,24 @@ def test_signs_are_not_letters(spark):
     rows += [(200, "😀😀😀", None), (201, "12 - 3", None), (202, "𝒜𝒷𝒸", None)]
     found = {r.doc_id: r.lang_pred for r in identified_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
     assert found[200] == found[201] == "und" != found[202]
+
+
+LONG = "This paragraph is made up for the test, and it goes on for long enough to count as running text on any page. " * 2
+
+
+@pytest.mark.parametrize("inside, kept", [
+    ('<p class="ad">Buy now</p>', ""), ('<figure class="ad"><figcaption>Buy now</figcaption></figure>', ""),
+    ('<ul><li class="comment">Nice<li>An item</ul>', "An item"), ('<blockquote class="promo">Join us</blockquote>', ""),
+    ('<div class="alert">Mind the hot surface.</div>', "Mind the hot surface."), ("<button>Go<p>More text.</p>", "More text."),
+    (f'<div class="related-work"><p>{LONG}</p></div>', LONG.strip()),
+    ('<div class="related"><h3>Related</h3><ul><li><a href=a>One thing</a><li><a href=b>Another</a></ul></div>', ""),
+])
+def test_names_inside_articles(inside, kept):
+    page = f"<nav><a href=/>Home</a></nav><article><p>{LONG}</p>{inside}<p>{LONG}</p><p>The end.</p></article><footer><a href=/>Up</a></footer>"
+    assert main_text(page).split("\n") == [LONG.strip(), *([kept] if kept else []), LONG.strip(), "The end."]
+
+
+def test_neighbours_decide_where_names_do_not():
+    text, link = "<p>" + LONG + "</p>", '<p><a href="/a">See part two</a></p>'
+    assert "part two" in main_text(f"<article>{text}{link}{text}</article>")
+    assert "part two" not in main_text(f"<article>{text}<p><a href=/b>Part one</a></p>{link}<p><a href=/c>Part three</a></p>{text}</article>")
