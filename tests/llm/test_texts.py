@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickflow.llm.language_id import held_out, identified_languages, text_keys
+from clickflow.llm.language_id import held_out, identified_languages, slices, text_keys
 from clickflow.llm.mixing import fair_queue_mix, mixed_documents, source_targets
 from clickflow.llm.page_text import extracted_pages, main_text
 from clickflow.llm.pieces import decode_ids, default_model, encode_text, encoding_digests, merger
@@ -71,6 +71,17 @@ def test_keys_hold_four_letters():
         [0, 0, 0, 97], [0, 0, 97, 98], [0, 0, 0, 98], [0, 0, 98, 0], [0, 98, 0, 97]]
 
 
+def test_long_texts_are_read_in_parts():
+    texts = ["", "a" * 5, "b" * 23, "", "c" * 10, "d"]
+    runs = list(slices(texts, 10))
+    assert max(sum(map(len, run)) for _, run in runs) == 10
+    joined = [""] * len(texts)
+    for owners, run in runs:
+        for i, part in zip(owners, run):
+            joined[i] += part
+    assert joined == texts
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = identified_languages(docs).where("held_out").join(docs, "doc_id").select("lang", "lang_pred", "rejected").collect()
