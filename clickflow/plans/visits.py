@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators.importance import node_importance
 from clickflow.operators.visits import with_visits
 from clickflow.plans.access_log import distinct_hits, parsed_hits, utc_day
 from clickflow.sources.tables import read_table
@@ -44,6 +45,14 @@ def page_moves(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return moves.unionByName(exits.withColumn("to_target", F.lit(None).cast("string")))
 
 
+def importance_of_pages(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``target, importance``: the share of the site's traffic that flows to each page, directly and through other pages."""
+    moves = visit_hits(lines, gap_seconds=gap_seconds).groupBy(F.col("previous").alias("a"), F.col("target").alias("b")).agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
+    found = node_importance(moves.where("a is not null"), moves.select(F.col("b").alias("node")).distinct())
+    return found.withColumnRenamed("node", "target")
+
+
 def visits_by_source(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Visits per referrer of their first hit: ``source, visits, hits, single_hit_visits``; null where the line has no referrer."""
     hits = visit_hits(lines, "referrer", gap_seconds=gap_seconds)
@@ -79,6 +88,11 @@ def session_page_flow(spark: SparkSession, base: str) -> DataFrame:
     return page_moves(_lines(spark, base))
 
 
+def page_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the site's traffic flows to each page, directly and through other pages."""
+    return importance_of_pages(_lines(spark, base))
+
+
 def visit_sources(spark: SparkSession, base: str) -> DataFrame:
     """Visits that each referrer brings, and how much those visitors then view."""
     return visits_by_source(_lines(spark, base))
