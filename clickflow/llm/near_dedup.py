@@ -38,7 +38,7 @@ SIMILARITY = 0.8
 RETAINED = 48
 # The estimate from the retained values is within this distance of the similarity but for one pair in a million.
 ESTIMATE_ERROR = 0.29
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 # Shingles of a tile, and of the tiles that one task compares at a time, on average.
 TILE_SHINGLES = 1 << 16
 SHARD_SHINGLES = 1 << 20
