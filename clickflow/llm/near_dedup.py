@@ -192,9 +192,11 @@ def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify
     largest = listed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.max(F.struct("n", "component")).alias("_l"))
     # A class goes with the largest group that it shares a list with.
     areas = listed.join(largest, "key").groupBy("rep").agg(F.max("_l")["component"].alias("area"))
-    members = classes.join(areas, "rep")
-    sizes = members.groupBy("area").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
-    members = members.join(sizes, "area").withColumn("tile", F.xxhash64("area", F.pmod(F.xxhash64("rep"), "_tiles"))).drop("area", "_tiles").checkpoint()
+    # That group and the classes around it have tiles of their own: tiles of one group never meet each other.
+    members = classes.join(areas, "rep").withColumn("inside", F.col("component") == F.col("area"))
+    sizes = members.groupBy("area", "inside").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
+    members = members.join(sizes, ["area", "inside"]).withColumn(
+        "tile", F.xxhash64("area", "inside", F.pmod(F.xxhash64("rep"), "_tiles"))).drop("area", "inside", "_tiles").checkpoint()
 
     # A tile is in a list with one group or with several; one group alone has nothing to compare.
     held = lists.select("key", "rep").join(members.select("rep", "tile", "component"), "rep").groupBy("key", "tile").agg(
