@@ -108,26 +108,36 @@ def estimate(a: Column, b: Column) -> Column:
 
 
 class Verifier:
-    """Confirms pairs of classes on their full shingle sets."""
+    """Confirms pairs of classes on their full shingle sets, made from the texts of the classes in question."""
+
+    def __init__(self, docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, similarity: float):
+        self.size, self.similarity, self.sketches = size, similarity, classes
+        self.texts = docs.select(row_key().alias("rep"), "text")
+        self.repeated = rows.groupBy(F.col("row").alias("rep")).count().where("count > 1").select("rep").checkpoint()
+
+    def sets(self, wanted: DataFrame) -> DataFrame:
+        """``rep, hashes``: the full set of each class in ``wanted`` (``rep``).
+
+        Few texts are needed, so they are picked where they are.  Only the texts of rows that occur
+        more than once have to move, since one of them is enough.
+        """
+        size = self.size
 
-    def __init__(self, docs: DataFrame, classes: DataFrame, size: int, similarity: float):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
-                yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(sets, pa.binary())], ["rep", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["rep"], pa.array(sets, pa.binary())], ["rep", "hashes"])
 
-        self.similarity = similarity
-        self.sketches = classes
-        # Few texts need this, so they are picked where they are.  Equal rows have one key, and one of them is enough.
-        picked = bounded_broadcast(classes.select("rep"))[0]
-        wanted = docs.select(row_key().alias("rep"), "text").join(picked, "rep", "left_semi").dropDuplicates(["rep"])
-        self.sets = wanted.mapInArrow(pack, "rep bigint, shingles binary").checkpoint()
+        wanted = wanted.select("rep").distinct().checkpoint()
+        once, again = (self.texts.join(bounded_broadcast(wanted.join(self.repeated, "rep", how))[0], "rep", "left_semi")
+                       for how in ("left_anti", "left_semi"))
+        return once.union(again.dropDuplicates(["rep"])).mapInArrow(pack, "rep bigint, hashes binary")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a, b``) that are similar enough."""
         similarity, a, b = self.similarity, self.sketches.toDF("a", "na", "sa"), self.sketches.toDF("b", "nb", "sb")
         near = (F.least("na", "nb") >= similarity * F.greatest("na", "nb")) & (estimate(F.col("sa"), F.col("sb")) >= similarity - ESTIMATE_ERROR)
-        likely = pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
+        likely = pairs.join(a, "a").join(b, "b").where(near).select("a", "b").checkpoint()
 
         @F.arrow_udf("boolean")
         def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -138,8 +148,8 @@ class Verifier:
                 found.append(100 * both >= round(100 * similarity) * (len(x) + len(y) - both))
             return pa.array(found, pa.bool_())
 
-        full = likely.join(self.sets.toDF("a", "set_a"), "a").join(self.sets.toDF("b", "set_b"), "b")
-        return full.where(similar("set_a", "set_b")).select("a", "b").checkpoint()
+        left, right = (self.sets(likely.select(F.col(c).alias("rep"))).toDF(c, f"set_{c}") for c in ("a", "b"))
+        return likely.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b").checkpoint()
 
 
 def overlaps(one: np.ndarray, others: list[np.ndarray], retained: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +227,7 @@ def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify
     columns = ["ta", "tb", "tile", "rep", "component", "hashes"]
     sketched = members.select("tile", "rep", "component", packed("sketch").alias("hashes"))
     likely = compared(sides.join(sketched, "tile").select(columns), RETAINED, round(100 * (verify.similarity - ESTIMATE_ERROR)))
-    full = likely.drop("joined").join(verify.sets.withColumnRenamed("shingles", "hashes"), "rep").select(columns)
+    full = likely.drop("joined").join(verify.sets(likely), "rep").select(columns)
     return compared(full, 1 << 62, round(100 * verify.similarity)).select(F.col("component").alias("a"), F.col("joined").alias("b")).distinct()
 
 
@@ -237,13 +247,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     same = ["set_a", "set_b", "n_shingles"]
     classes = sketched.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("row", "sketch")).alias("_first"), F.min("doc_id").alias("first_id")).select(
-        *same, "first_id", F.col("_first.row").alias("rep"), F.col("_first.sketch").alias("sketch"))
+        *same, "first_id", F.col("_first.row").alias("rep"), F.col("_first.sketch").alias("sketch")).checkpoint()
     postings = inverted_lists(classes, similarity).checkpoint()
     # The original of many edited copies shares most of its values, so it heads their lists.
     heads = postings.groupBy("key").agg(F.max(F.struct("shared", F.bitwise_not("rep").alias("rep"))).alias("_h"), F.count(F.lit(1)).alias("n"))
     lists = postings.join(heads.where("n > 1").select("key", F.bitwise_not("_h.rep").alias("head")), "key").checkpoint()
     listed = classes.join(lists.select("rep").distinct(), "rep").select("rep", "n_shingles", "sketch").checkpoint()
-    verify = Verifier(docs, listed, size, similarity)
+    verify = Verifier(docs, sketched, listed, size, similarity)
 
     # Each class is first compared with the head of most of its lists.
     most = Window.partitionBy("rep").orderBy(F.desc("n"), "head")
