@@ -202,17 +202,23 @@ def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify
     largest = listed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.max(F.struct("n", "component")).alias("_l"))
     # A class goes with the largest group that it shares a list with.
     areas = listed.join(largest, "key").groupBy("rep").agg(F.max("_l")["component"].alias("area"))
-    # That group and the classes around it have tiles of their own: tiles of one group never meet each other.
-    members = classes.join(areas, "rep").withColumn("inside", F.col("component") == F.col("area"))
-    sizes = members.groupBy("area", "inside").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
-    members = members.join(sizes, ["area", "inside"]).withColumn(
-        "tile", F.xxhash64("area", "inside", F.pmod(F.xxhash64("rep"), "_tiles"))).drop("area", "inside", "_tiles").checkpoint()
+    # That group and the classes around it have tiles of their own, since tiles of one group never meet each other.
+    # So have sets of different size, since they can't be similar.
+    kind = ["area", "inside", "band"]
+    members = classes.join(areas, "rep").withColumns({
+        "inside": F.col("component") == F.col("area"), "band": F.floor(4 * F.log("n_shingles"))})
+    sizes = members.groupBy(*kind).agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
+    members = members.join(sizes, kind).withColumn(
+        "tile", F.xxhash64(*kind, F.pmod(F.xxhash64("rep"), "_tiles"))).drop(*kind, "_tiles").checkpoint()
 
     # A tile is in a list with one group or with several; one group alone has nothing to compare.
-    held = lists.select("key", "rep").join(members.select("rep", "tile", "component"), "rep").groupBy("key", "tile").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).checkpoint()
-    a, b = held.toDF("key", "ta", "la", "ha"), held.toDF("key", "tb", "lb", "hb")
-    met = a.join(b, "key").where((F.col("ta") <= F.col("tb")) & (F.least("la", "lb") < F.greatest("ha", "hb"))).select("ta", "tb").distinct()
+    held = lists.select("key", "rep").join(members.select("rep", "tile", "component", "n_shingles"), "rep").groupBy("key", "tile").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most")).checkpoint()
+    a, b = held.toDF("key", "ta", "la", "ha", "fa", "ma"), held.toDF("key", "tb", "lb", "hb", "fb", "mb")
+    percent = round(100 * verify.similarity)
+    sized = (100 * F.col("ma") >= percent * F.col("fb")) & (100 * F.col("mb") >= percent * F.col("fa"))
+    met = a.join(b, "key").where((F.col("ta") <= F.col("tb")) & (F.least("la", "lb") < F.greatest("ha", "hb")) & sized).select("ta", "tb").distinct()
     sides = met.withColumn("tile", F.explode(F.array_distinct(F.array("ta", "tb")))).checkpoint()
 
     def compared(rows: DataFrame, retained: int, percent: int) -> DataFrame:
@@ -228,7 +234,7 @@ def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify
     sketched = members.select("tile", "rep", "component", packed("sketch").alias("hashes"))
     likely = compared(sides.join(sketched, "tile").select(columns), RETAINED, round(100 * (verify.similarity - ESTIMATE_ERROR)))
     full = likely.drop("joined").join(verify.sets(likely), "rep").select(columns)
-    return compared(full, 1 << 62, round(100 * verify.similarity)).select(F.col("component").alias("a"), F.col("joined").alias("b")).distinct()
+    return compared(full, 1 << 62, percent).select(F.col("component").alias("a"), F.col("joined").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
