@@ -9,6 +9,7 @@ character-shape sequences, which also judges texts on which the heuristics absta
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.language_id import slices
 from clickflow.llm.rolling import Hashes, mixed
 
 # Documents that train the linear scorer, those with the smallest hashed ids; the votes of all documents are counted.
@@ -57,6 +57,22 @@ SHAPES = _shapes()
 SCRAMBLED_CHARS = mixed(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
 
 
+# Characters read at once; a longer text is read alone.
+SLICE = 1 << 18
+
+
+def slices(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """All texts in order, in runs of about ``SLICE`` characters, each with the position of its first text."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > SLICE:
+            yield first, texts[first:i]
+            first, size = i, 0
+        size += len(text)
+    if first < len(texts):
+        yield first, texts[first:]
+
+
 class Profile:
     """Characters and words of a slice of texts as arrays."""
 
