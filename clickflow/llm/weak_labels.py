@@ -218,7 +218,10 @@ def train(docs: DataFrame) -> LinearScorer | None:
     patterns = np.array([[int(v) for v in r["votes"]] for r in table])
     good, accuracy = label_patterns(patterns, np.array([r["count"] for r in table], float))
     label = dict(zip([r["votes"] for r in table], good))
-    sample = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).select("text").toArrow()
+    # The documents with the smallest hashes.  About twice as many pass the limit, so that tasks don't each send that many texts.
+    place = F.xxhash64("doc_id")
+    limit = min((1 << 63) - 1, (1 << 64) * 2 * TRAINING_TEXTS // sum(r["count"] for r in table) - (1 << 63))
+    sample = docs.where(F.col("text").isNotNull() & (place <= limit)).orderBy(place, "doc_id").limit(TRAINING_TEXTS).select("text").toArrow()
     texts, marks = [], []
     for _, part in slices(sample["text"].to_pylist()):
         pattern = ["".join(map(str, v)) for v in votes(Profile(part).measures()).tolist()]
