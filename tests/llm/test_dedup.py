@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clickflow.llm import near_dedup
+from clickflow.llm import near_dedup, suffix_dedup
 from clickflow.llm.components import components
 from clickflow.llm.near_dedup import near_duplicates, overlaps
 from clickflow.llm.substring_dedup import levels, without_repeats
@@ -52,6 +52,23 @@ def test_rows_with_equal_ids_leave_each_other_alone(spark):
     assert found == {(1, 0): 2, (2, 60): 1, (None, 0): 1, (3, 60): 1}
 
 
+def test_blocks_send_one_piece_for_each_range_of_keys(spark, monkeypatch, tmp_path):
+    judge = suffix_dedup._judge
+
+    def counting(length):
+        def counted(pieces):
+            (tmp_path / str(hash(pieces["text"][0].as_py()))).write_text(str(len(pieces)))
+            return judge(length)(pieces)
+        return counted
+
+    monkeypatch.setattr(suffix_dedup, "_judge", counting)
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 1 << 14)
+    text = np.random.default_rng(5).integers(97, 123, 1 << 14, np.uint8).tobytes().decode()  # made up for the test
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in without_earlier_strings(docs).collect()) == [(0, 0), *((i, len(text)) for i in range(1, 40))]
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 40 * 3
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(3)
     for n in range(1, 150):
