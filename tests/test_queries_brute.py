@@ -207,6 +207,17 @@ def test_search_best_files_match_python(spark, table_dir):
     assert {tuple(r) for r in text.search_best_files(spark, table_dir).collect()} == expected
 
 
+def test_best_files_are_the_same_from_parts_of_the_index(spark, monkeypatch):
+    lines = [(f"f{i:02d}", " ".join(f"w{j}" for j in range(12) if (i * j + i) % 7 < 3 or j == 0)) for i in range(40)]
+    texts = [" ".join(f"w{j}" for j in range(12) if i >> j & 1) for i in range(1, 4096, 97)]
+    tables = spark.createDataFrame(texts, "string").toDF("search"), spark.createDataFrame(lines, "file_name string, line string")
+    whole = sorted(map(tuple, text.best_files(*tables, 3).collect()))
+    monkeypatch.setattr(text, "SEARCHES", 9)
+    monkeypatch.setattr(text, "ENTRIES", 25)
+    assert sorted(map(tuple, text.best_files(*tables, 3).collect())) == whole
+    assert len(whole) == 3 * len(texts)
+
+
 def test_words_that_all_files_hold(spark):
     lines = spark.createDataFrame([(f"f{i:02d}", f"the w{i}" + " rare" * (i == 14)) for i in range(15)], "file_name string, line string")
     searches = spark.createDataFrame([("the",), ("rare the",), ("rare",), (" ",), ("absent",)], "search string")
