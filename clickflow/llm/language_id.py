@@ -9,25 +9,35 @@ a text that even the best model finds far less likely than texts of its own
 language is rejected.  What is usual for a language comes from all of its labelled
 texts, each half scored by a model of the other halves, since a model knows the
 text it was counted from too well.
+
+Every sequence counts, however rare.  If there are more than a worker can hold,
+the counts stay in a table.  A probability needs only sequences with the same
+character before the last one, so the table is split by that character, and each
+block of texts gets the probabilities of the sequences it has.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clickflow.llm.blocks import Block, stored_blocks
 from clickflow.session import shared_dir
 
 ORDER = 4
 DISCOUNT = 0.75
-# Sequences a model keeps per language, the most frequent ones; counting covers every text.
-MODEL_GRAMS = 150_000
+# Sequences of all languages that every worker may hold; more of them stay in a table.
+WORKER_GRAMS = 500_000
+# Parts of that table, and blocks of texts that are looked up in a part at a time; both bound a task's memory.
+PARTS = 256
+BLOCKS_AT_ONCE = 128
 # Share of a language's labelled texts that its range covers before it is widened; the rest may be labelled wrongly.
 COVERED = 0.998
 SHARPNESS = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0)
@@ -146,11 +156,16 @@ def _share(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarr
 
 
 class KneserNey:
-    """Interpolated Kneser-Ney probabilities from the counts of the longest sequences."""
+    """Interpolated Kneser-Ney probabilities from the counts of the longest sequences.
+
+    ``single`` has the counts of single characters if ``grams`` is a part of all sequences.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, single: tuple[np.ndarray, np.ndarray] | None = None):
         self.orders = []
         for order in range(ORDER, 0, -1):
+            if order == 1 and single:
+                grams, counts = single
             context, n = np.unique(grams >> np.uint64(16), return_inverse=True)
             total = np.bincount(n, counts)
             self.orders.append((grams, np.maximum(counts - DISCOUNT, 0) / total[n], context, DISCOUNT * np.bincount(n) / total))
@@ -167,6 +182,11 @@ class KneserNey:
         return np.log(p)
 
 
+FITS = ["k", "own", "weight", *(f"loss{i}" for i in range(len(SHARPNESS)))]
+FITS_SCHEMA = "k bigint, " + ", ".join(f"{name} double" for name in FITS[1:])
+FOUND = T.StructType().add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+
+
 @dataclass
 class LanguageModel:
     """Models of all languages over one sorted array of known sequences."""
@@ -216,29 +236,20 @@ class LanguageModel:
             np.add.at(sizes, owners, n)
         return -sums / np.maximum(sizes, 1)[:, None], sizes
 
-    def calibrate(self, labelled: DataFrame, early: LanguageModel, late: LanguageModel) -> None:
-        """Sets the usual range per language and the sharpness that makes scores match how often they are right.
-
-        Scores every row of ``labelled`` (``text, lang``) by the models of the first and of the second halves.
-        """
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                h, n = early.entropies(batch["text"].to_pylist(), late)
-                true, each = np.array([early.langs.index(x) if x in early.langs else -1 for x in batch["lang"].to_pylist()], np.int64), np.arange(len(h))
-                losses = [-np.log(np.maximum(self.posterior(h, s)[each, true], 1e-6)) for s in SHARPNESS]
-                columns = [true, h[each, true], np.minimum(1, np.sqrt(n / 200)), *losses]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names).filter(pa.array((n > 0) & (true >= 0)))
-
-        names = ["k", "own", "weight", *(f"loss{i}" for i in range(len(SHARPNESS)))]
-        scored = labelled.select("text", "lang").mapInArrow(score, "k bigint, " + ", ".join(f"{name} double" for name in names[1:])).checkpoint()
-        usual = scored.groupBy("k").agg(F.percentile_approx("own", 0.5).alias("usual"))
-        above = (F.col("own") - F.col("usual")) * F.col("weight")
-        ranges = scored.join(F.broadcast(usual), "k").groupBy("k", "usual").agg(F.percentile_approx(above, COVERED).alias("above")).collect()
-        self.usual, self.reach = np.zeros(len(self.langs)), np.zeros(len(self.langs))
-        for r in ranges:
-            self.usual[r.k], self.reach[r.k] = r.usual, 0.5 + 2 * max(r.above, 0.0)
-        losses = scored.agg(*[F.avg(name) for name in names[3:]]).first()
-        self.sharpness = SHARPNESS[int(np.argmin(losses))]
+    def fits(self, late: LanguageModel, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """``FITS`` of labelled texts (``text, lang``), by this model of the first halves and that of the second."""
+        h, n = self.entropies(rows["text"].to_pylist(), late)
+        true, each = np.array([self.langs.index(x) if x in self.langs else -1 for x in rows["lang"].to_pylist()], np.int64), np.arange(len(h))
+        losses = [-np.log(np.maximum(self.posterior(h, s)[each, true], 1e-6)) for s in SHARPNESS]
+        columns = [true, h[each, true], np.minimum(1, np.sqrt(n / 200)), *losses]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], FITS).filter(pa.array((n > 0) & (true >= 0)))
+
+    def found(self, texts: pa.Array) -> pa.Array:
+        """``FOUND`` of each text."""
+        found = [x for at in range(0, len(texts), 1000) for x in self.predict(texts.slice(at, 1000).to_pylist())]
+        lang, score, rejected = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
+                                          ["lang_pred", "score", "rejected"])
 
     @staticmethod
     def posterior(h: np.ndarray, sharpness: float) -> np.ndarray:
@@ -259,44 +270,126 @@ class LanguageModel:
         return out
 
 
-def train(labelled: DataFrame) -> LanguageModel | None:
-    """Learns from every row of ``labelled`` (``doc_id, text, lang``) with a text and a language; None if there is none.
+def calibration(fits: DataFrame, n_langs: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The usual range per language, and the sharpness that makes scores match how often they are right."""
+    scored = fits.checkpoint()
+    usual = scored.groupBy("k").agg(F.percentile_approx("own", 0.5).alias("usual"))
+    above = (F.col("own") - F.col("usual")) * F.col("weight")
+    ranges = scored.join(F.broadcast(usual), "k").groupBy("k", "usual").agg(F.percentile_approx(above, COVERED).alias("above")).collect()
+    middle, reach = np.zeros(n_langs), np.zeros(n_langs)
+    for r in ranges:
+        middle[r.k], reach[r.k] = r.usual, 0.5 + 2 * max(r.above, 0.0)
+    losses = scored.agg(*[F.avg(name) for name in FITS[3:]]).first()
+    return middle, reach, SHARPNESS[int(np.argmin(losses))]
+
 
-    Counts are summed per task and then per language and sequence; the driver
-    gets ``MODEL_GRAMS`` sequences per language.
+def block_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all texts in order, and the part of the table that each belongs to."""
+    found = [np.unique(text_keys(run)[0]) for _, run in slices(texts)]
+    keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    return keys, (keys >> np.uint64(16)) % np.uint64(PARTS)
+
+
+def by_blocks(docs: DataFrame, counts: DataFrame, langs: list[str], kinds: list[str],
+              use: Callable[..., pa.RecordBatch], schema: str | T.StructType) -> DataFrame:
+    """What ``use`` makes of the rows of each block of ``docs`` and of its models, one for each column of ``counts`` in ``kinds``.
+
+    A block's models know exactly the sequences in its texts.
     """
-    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    shared_dir(labelled.sparkSession)
-    counts = rows.select("text", "lang").mapInArrow(_count_keys, "lang string, late boolean, gram bigint, n bigint").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    table = counts.withColumn("_rank", rank).where(F.col("_rank") <= MODEL_GRAMS).select("lang", "gram", "n", "late").toArrow()
-    if not len(table):
-        return None
+    single = {}
+    for kind in kinds:
+        pairs = counts.where(F.col(kind) > 0).select("lang", F.col("gram").bitwiseAND(0xFFFFFFFF).alias("pair")).distinct()
+        ends = pairs.groupBy("lang", F.col("pair").bitwiseAND(0xFFFF).alias("char")).count().orderBy("char").toArrow()
+        lang = np.array(ends["lang"].to_pylist(), object)
+        single |= {(kind, name): (ends["char"].to_numpy()[lang == name].astype(np.uint64), ends["count"].to_numpy()[lang == name]) for name in langs}
+    blocks, _ = stored_blocks(docs, "language-texts")
+    turns = 1 + blocks.select("block").count() // BLOCKS_AT_ONCE
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, docs in zip(batch["block"].to_pylist(), batch["docs"]):
+                keys, part = block_keys(Block.read(docs.as_py()).rows["text"].to_pylist())
+                parts = np.unique(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(parts), pa.int64()), pa.array(parts.astype(np.int64)), pa.array([keys[part == p].tobytes() for p in parts], pa.binary())],
+                    ["block", "part", "keys"])
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        logs = []
+        if len(wanted):
+            lang, gram = np.array(known["lang"].to_pylist(), object), known["gram"].to_numpy().view(np.uint64)
+            order = np.argsort(gram)
+            lang, gram, models = lang[order], gram[order], []
+            for kind in kinds:
+                n = known[kind].to_numpy()[order]
+                for name in langs:
+                    own = (lang == name) & (n > 0)
+                    models.append(KneserNey(gram[own], n[own], single[kind, name]))
+            for keys in wanted["keys"]:
+                keys = np.frombuffer(keys.as_py(), np.uint64)
+                logs.append(np.stack([m.log_probability(keys) for m in models], 1).astype(np.float32).tobytes())
+        return pa.table({"block": wanted["block"], "part": wanted["part"], "logs": pa.array(logs, pa.binary())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for docs, parts in zip(batch["docs"], batch["parts"]):
+                rows = Block.read(docs.as_py()).rows
+                keys, part = block_keys(rows["text"].to_pylist())
+                logs = np.zeros((len(keys), len(kinds) * len(langs)), np.float32)
+                for p in parts.as_py() or []:
+                    logs[part == p["part"]] = np.frombuffer(p["logs"], np.float32).reshape(-1, logs.shape[1])
+                yield use(rows, *[LanguageModel(langs, [], keys, own) for own in np.split(logs, len(kinds), 1)])
+
+    turn = F.pmod(F.xxhash64("block"), F.lit(turns))
+    wanted = blocks.mapInArrow(send, "block bigint, part bigint, keys binary").withColumn("turn", turn)
+    known = counts.withColumns({
+        "part": F.shiftrightunsigned("gram", 16).bitwiseAND(PARTS - 1),
+        "turn": F.explode(F.sequence(F.lit(0), F.lit(turns - 1)).cast("array<bigint>"))})
+    found = wanted.groupBy("part", "turn").cogroup(known.groupBy("part", "turn")).applyInArrow(look_up, "block bigint, part bigint, logs binary")
+    found = found.groupBy("block").agg(F.collect_list(F.struct("part", "logs")).alias("parts"))
+    return blocks.join(found, "block", "left").select("docs", "parts").mapInArrow(read, schema)
+
+
+def recognised(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``docs`` with ``_found``, the ``lang_pred, score, rejected`` of each ``text``.
+
+    Learns from every row of ``labelled`` with a text and a language.  Null texts
+    and texts without letters are ``und`` with score 0, as is every text if
+    nothing was learned.
+    """
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    shared_dir(docs.sparkSession)
+    counts = rows.mapInArrow(_count_keys, "lang string, late boolean, gram bigint, n bigint").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late")).withColumn("early", F.col("n") - F.col("late")).checkpoint()
+    n_grams = counts.count()
+    if not n_grams:
+        nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+        return docs.withColumn("_found", nothing)
+    if n_grams > WORKER_GRAMS:
+        langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
+        fits = by_blocks(rows, counts, langs, ["early", "late"], lambda rows, early, late: early.fits(late, rows), FITS_SCHEMA)
+        usual, reach, sharpness = calibration(fits, len(langs))
+
+        def find(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+            model.usual, model.reach, model.sharpness = usual, reach, sharpness
+            return pa.RecordBatch.from_arrays([*rows.columns, model.found(rows["text"])], [*rows.schema.names, "_found"])
+
+        return by_blocks(docs, counts, langs, ["n"], find, T.StructType([*docs.schema.fields, T.StructField("_found", FOUND)]))
+
+    table = counts.toArrow()
     lang, gram = np.array(table["lang"].to_pylist()), table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    lang, gram, n, late = lang[order], gram[order], table["n"].to_numpy()[order], table["late"].to_numpy()[order]
+    lang, gram = lang[order], gram[order]
     langs = sorted(set(lang))
-    model = LanguageModel.of(langs, lang, gram, n)
-    model.calibrate(rows, LanguageModel.of(langs, lang, gram, n - late), LanguageModel.of(langs, lang, gram, late))
-    return model
-
+    model, early, late = (LanguageModel.of(langs, lang, gram, table[kind].to_numpy()[order]) for kind in ("n", "early", "late"))
+    fits = rows.mapInArrow(lambda batches: (early.fits(late, batch) for batch in batches), FITS_SCHEMA)
+    model.usual, model.reach, model.sharpness = calibration(fits, len(langs))
 
-def detected(text: Column, model: LanguageModel | None) -> Column:
-    """``struct<lang_pred, score, rejected>`` of a text column.
-
-    Null texts and texts without letters are ``und`` with score 0, as is every
-    text if nothing was learned.
-    """
-    @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
+    @F.arrow_udf(FOUND)
     def detect(texts: pa.Array) -> pa.Array:
-        found = [x for at in range(0, len(texts), 1000) for part in [texts.slice(at, 1000).to_pylist()]
-                 for x in (model.predict(part) if model else [(UNKNOWN, 0.0, True)] * len(part))]
-        lang, score, rejected = zip(*found) if found else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
-                                          ["lang_pred", "score", "rejected"])
+        return model.found(texts)
 
-    return detect(text)
+    return docs.withColumn("_found", detect("text"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -310,11 +403,10 @@ def identified_languages(docs: DataFrame) -> DataFrame:
     Learns from the labelled documents that are not held out; labels, ids and
     other columns play no part in a prediction.
     """
-    model = train(docs.where(~held_out()))
-    return docs.select("doc_id", held_out().alias("held_out"), detected(docs["text"], model).alias("_found")).select(
-        "doc_id", "held_out", "_found.*")
+    return recognised(docs.select("doc_id", "text"), docs.where(~held_out())).select(
+        "doc_id", held_out().alias("held_out"), "_found.*")
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with their columns as they were."""
-    return docs.where(~detected(docs["text"], train(docs.where(~held_out()))).getField("rejected"))
+    return recognised(docs, docs.where(~held_out())).where("not _found.rejected").select(docs.columns)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickflow.llm.language_id import held_out, identified_languages, slices, text_keys
+from clickflow.llm import language_id
+from clickflow.llm.language_id import held_out, identified_languages, slices, text_keys, with_known_language
 from clickflow.llm.mixing import fair_queue_mix, mixed_documents, source_targets
 from clickflow.llm.page_text import extracted_pages, main_text
 from clickflow.llm.pieces import decode_ids, default_model, encode_text, encoding_digests, merger
@@ -102,6 +103,15 @@ def test_rare_languages_have_their_own_range(spark):
     assert found and all(r.lang_pred == "rare" and not r.rejected for r in found)
 
 
+def test_rare_sequences_count_when_a_worker_cannot_hold_all(spark, small_dir, odd_docs, monkeypatch):
+    columns = ["doc_id", "text", "lang"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select(columns).union(odd_docs.select(columns)).checkpoint()
+    held = [sorted(map(str, f(docs).collect())) for f in (identified_languages, with_known_language)]
+    monkeypatch.setattr(language_id, "WORKER_GRAMS", 100)
+    monkeypatch.setattr(language_id, "BLOCKS_AT_ONCE", 1)
+    assert [sorted(map(str, f(docs).collect())) for f in (identified_languages, with_known_language)] == held
+
+
 def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     found = {r.doc_id: r.lang_pred for r in identified_languages(odd_docs).collect()}
     for r in odd_docs.collect():
