@@ -37,7 +37,9 @@ DISCOUNT = 0.75
 WORKER_GRAMS = 500_000
 # Parts of that table, and blocks of texts that are looked up in a part at a time; both bound a task's memory.
 PARTS = 256
-BLOCKS_AT_ONCE = 128
+BLOCKS_AT_ONCE = 32
+# A block asks for each sequence once, so larger blocks ask for less in all.
+BLOCK_BYTES = 8 << 20
 # Share of a language's labelled texts that its range covers before it is widened; the rest may be labelled wrongly.
 COVERED = 0.998
 SHARPNESS = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0)
@@ -302,7 +304,7 @@ def by_blocks(docs: DataFrame, counts: DataFrame, langs: list[str], kinds: list[
         ends = pairs.groupBy("lang", F.col("pair").bitwiseAND(0xFFFF).alias("char")).count().orderBy("char").toArrow()
         lang = np.array(ends["lang"].to_pylist(), object)
         single |= {(kind, name): (ends["char"].to_numpy()[lang == name].astype(np.uint64), ends["count"].to_numpy()[lang == name]) for name in langs}
-    blocks, _ = stored_blocks(docs, "language-texts")
+    blocks, _ = stored_blocks(docs, "language-texts", BLOCK_BYTES)
     turns = 1 + blocks.select("block").count() // BLOCKS_AT_ONCE
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
