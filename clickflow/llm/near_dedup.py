@@ -2,20 +2,22 @@
 
 A document is the set of its runs of neighbouring words (shingles).  Its sketch
 is the smallest hashes of the set.  Inverted lists of retained values bring
-together sketches that overlap; the smallest values of the union of two sketches
-estimate their similarity; and pairs that may be similar enough are confirmed on
-their full sets.
+together sketches that overlap, and pairs that may be similar enough are confirmed
+on their full sets.
 
 Similar documents share about half of their retained values or more, so they
 also share one of the rarer half of each.  Only these have lists, which keeps
 documents apart that share no more than a common passage.
 
+Each set also has marks: bits that tell for every residue of its hashes whether an
+odd number of them has it.  Two sets differ in at least as many shingles as their
+marks differ in bits, so marks rule out nearly all pairs that are not similar
+enough, and never one that is.
+
 Documents with equal sets are one class throughout.  Each class is first compared
 with one member of its lists only.  Classes found similar become one group, and
-after that only members of different groups are compared.  For that, each group
-and what resembles it is dealt into tiles of bounded size.  Tiles with a list in
-common meet once, however many of their members share it, so neither sketches nor
-sets are copied for every pair.
+after that only members of different groups are compared, by the marks that each
+list holds once for each member.
 """
 
 from __future__ import annotations
@@ -36,12 +38,14 @@ from clickflow.session import shared_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 RETAINED = 48
-# The estimate from the retained values is within this distance of the similarity but for one pair in a million.
+# The share of retained values in common is within this distance of the similarity but for one pair in a million.
 ESTIMATE_ERROR = 0.29
 SLICE_BYTES = 1 << 19
-# Shingles of a tile, and of the tiles that one task compares at a time, on average.
-TILE_SHINGLES = 1 << 16
-SHARD_SHINGLES = 1 << 20
+# Marks of a set have at least twice as many bits as it has shingles, up to this power of two.
+MOST_MARKS = 17
+# A longer list is compared in tiles of so many shingles, two at a time; a task has lists of so many shingles in all, on average.
+TILE_SHINGLES = 1 << 20
+SHARD_SHINGLES = 1 << 24
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -74,19 +78,42 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def marks(hashes: np.ndarray) -> bytes:
+    """A bit for each residue of the hashes: whether an odd number of them has it."""
+    bits = 1 << min(MOST_MARKS, max(6, (2 * len(hashes)).bit_length()))
+    return np.packbits(np.bincount(hashes & (bits - 1), minlength=bits) & 1 == 1).tobytes()
+
+
+def differing(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many shingles a set differs at least from each of the others, by their marks."""
+    return np.bitwise_count(others ^ one).sum(-1, dtype=np.int64)
+
+
+def halved(marks: np.ndarray) -> np.ndarray:
+    """The marks that the same sets have with half as many bits."""
+    half = marks.shape[-1] // 2
+    return marks[..., :half] ^ marks[..., half:]
+
+
+def may_match(differ: np.ndarray, n: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be similar enough if they differ in so many shingles or more."""
+    return (100 + percent) * np.maximum(differ, abs(n - others)) <= (100 - percent) * (n + others)
+
+
 def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``doc_id, row, n_shingles, set_a, set_b, sketch``: the size of each shingle set, two hashes of it, and its smallest values."""
+    """``doc_id, row, n_shingles, set_a, set_b, sketch, marks``: the size of each shingle set, two hashes of it, its smallest values and its marks."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), int(mixed(s.view(np.uint64)).sum().astype(np.int64)), int(mixed(~s.view(np.uint64)).sum().astype(np.int64)), s[:RETAINED])
+            rows = [(len(s), int(mixed(s.view(np.uint64)).sum().astype(np.int64)), int(mixed(~s.view(np.uint64)).sum().astype(np.int64)), s[:RETAINED].copy(), marks(s))
                     for s in shingle_sets(batch["text"], size)]
-            n, a, b, kept = zip(*rows) if rows else ((), (), (), ())
+            n, a, b, kept, odd = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-                ["doc_id", "row", "n_shingles", "set_a", "set_b", "sketch"])
+                [batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(kept, pa.list_(pa.int64())),
+                 pa.array(odd, pa.binary())],
+                ["doc_id", "row", "n_shingles", "set_a", "set_b", "sketch", "marks"])
 
     return docs.select("doc_id", "text", row_key().alias("row")).mapInArrow(
-        sketch, "doc_id bigint, row bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>")
+        sketch, "doc_id bigint, row bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, marks binary")
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
@@ -101,17 +128,23 @@ def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
     return ranked.where(F.col("_k") - F.col("shared") + F.col("_rank") <= rarer).select("key", "rep", "shared")
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Share of the smallest values of two sketches' union that both hold."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, RETAINED)
-    return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+def overlaps(one: np.ndarray, others: list[np.ndarray], retained: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``retained`` smallest values in the union of ``one`` and each of ``others``: how many both hold, and how many there are."""
+    flat, sizes = np.concatenate(others), np.array([len(o) for o in others])
+    starts = np.cumsum(sizes) - sizes
+    place = np.searchsorted(one, flat)
+    both = one[np.minimum(place, len(one) - 1)] == flat
+    before = np.cumsum(both) - both
+    rank = np.arange(len(flat)) + place - before - np.repeat(starts - before[starts], sizes)
+    union = len(one) + sizes - np.add.reduceat(both, starts, dtype=np.int64)
+    return np.add.reduceat(both & (rank < retained), starts, dtype=np.int64), np.minimum(union, retained)
 
 
 class Verifier:
     """Confirms pairs of classes on their full shingle sets, made from the texts of the classes in question."""
 
     def __init__(self, docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, similarity: float):
-        self.size, self.similarity, self.sketches = size, similarity, classes
+        self.size, self.percent, self.classes = size, round(100 * similarity), classes.select("rep", "n_shingles", "marks")
         self.texts = docs.select(row_key().alias("rep"), "text")
         self.repeated = rows.groupBy(F.col("row").alias("rep")).count().where("count > 1").select("rep").checkpoint()
 
@@ -133,108 +166,92 @@ class Verifier:
                        for how in ("left_anti", "left_semi"))
         return once.union(again.dropDuplicates(["rep"])).mapInArrow(pack, "rep bigint, hashes binary")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
+    def likely(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (``a, b``) that marks don't rule out."""
+        percent = self.percent
+
+        @F.arrow_udf("boolean")
+        def near(na: pa.Array, ma: pa.Array, nb: pa.Array, mb: pa.Array) -> pa.Array:
+            differ = []
+            for x, y in zip(ma, mb):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                while len(x) != len(y):
+                    x, y = (halved(x), y) if len(x) > len(y) else (x, halved(y))
+                differ.append(differing(x, y))
+            return pa.array(may_match(np.array(differ, np.int64), na.to_numpy(), nb.to_numpy(), percent))
+
+        a, b = self.classes.toDF("a", "na", "ma"), self.classes.toDF("b", "nb", "mb")
+        sized = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+        return pairs.join(a, "a").join(b, "b").where(sized).where(near("na", "ma", "nb", "mb")).select("a", "b")
+
+    def links(self, likely: DataFrame) -> DataFrame:
         """The pairs (``a, b``) that are similar enough."""
-        similarity, a, b = self.similarity, self.sketches.toDF("a", "na", "sa"), self.sketches.toDF("b", "nb", "sb")
-        near = (F.least("na", "nb") >= similarity * F.greatest("na", "nb")) & (estimate(F.col("sa"), F.col("sb")) >= similarity - ESTIMATE_ERROR)
-        likely = pairs.join(a, "a").join(b, "b").where(near).select("a", "b").checkpoint()
+        percent, likely = self.percent, likely.checkpoint()
 
         @F.arrow_udf("boolean")
         def similar(left: pa.Array, right: pa.Array) -> pa.Array:
             found = []
             for x, y in zip(left, right):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                found.append(100 * both >= round(100 * similarity) * (len(x) + len(y) - both))
+                both, union = overlaps(np.frombuffer(x.as_buffer(), np.int64), [np.frombuffer(y.as_buffer(), np.int64)], 1 << 62)
+                found.append(bool(100 * both[0] >= percent * union[0]))
             return pa.array(found, pa.bool_())
 
         left, right = (self.sets(likely.select(F.col(c).alias("rep"))).toDF(c, f"set_{c}") for c in ("a", "b"))
         return likely.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b").checkpoint()
 
 
-def overlaps(one: np.ndarray, others: list[np.ndarray], retained: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the ``retained`` smallest values in the union of ``one`` and each of ``others``: how many both hold, and how many there are."""
-    flat, sizes = np.concatenate(others), np.array([len(o) for o in others])
-    starts = np.cumsum(sizes) - sizes
-    place = np.searchsorted(one, flat)
-    both = one[np.minimum(place, len(one) - 1)] == flat
-    before = np.cumsum(both) - both
-    rank = np.arange(len(flat)) + place - before - np.repeat(starts - before[starts], sizes)
-    union = len(one) + sizes - np.add.reduceat(both, starts, dtype=np.int64)
-    return np.add.reduceat(both & (rank < retained), starts, dtype=np.int64), np.minimum(union, retained)
-
-
-def _compare(retained: int, percent: int):
-    """Compares members of different groups in each pair of tiles; returns those with a match, and the group that theirs belongs to now."""
-    def compare(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("ta", "ascending"), ("tb", "ascending")]).combine_chunks()
-        ta, tb, tile, group = (shard[c].to_numpy() for c in ("ta", "tb", "tile", "component"))
-        values = [np.frombuffer(v.as_buffer(), np.int64) for v in shard["hashes"]]
-        matched, joined = np.zeros(len(ta), bool), group.copy()
-        borders = np.flatnonzero((ta[1:] != ta[:-1]) | (tb[1:] != tb[:-1])) + 1
-        for start, end in zip(np.append(0, borders), np.append(borders, len(ta))):
-            at, now = np.arange(start, end), joined[start:end]
-            left, right = at[tile[at] == ta[start]], at[tile[at] == tb[start]]
-            for own in np.unique(group[left]):
-                rest = right[group[right] != own]
-                if not len(rest):
-                    continue
-                others = [values[i] for i in rest]
-                for i in left[group[left] == own]:
-                    shared, union = overlaps(values[i], others, retained)
-                    near = rest[100 * shared >= percent * union]
-                    if len(near):
-                        matched[i] = matched[near] = True
-                        met = np.append(joined[near], joined[i])
-                        now[np.isin(now, met)] = met.min()
-        return shard.select(["ta", "tb", "tile", "rep", "component"]).append_column("joined", pa.array(joined)).filter(pa.array(matched))
-
-    return compare
-
-
-def tiled_links(lists: DataFrame, classes: DataFrame, grouped: DataFrame, verify: Verifier) -> DataFrame:
-    """``a, b``: groups to join, since a member of one is similar enough to a member of the other.
-
-    ``lists`` has the members (``key, rep``), ``classes`` their sketches and ``grouped`` the groups found so far.
+def near_pairs(rep: np.ndarray, group: np.ndarray, n: np.ndarray, marks: list[bytes], percent: int, closest: bool) -> list[tuple[int, int]]:
+    """Pairs of ``rep`` in different groups that marks don't rule out; with ``closest`` only the likeliest of each member."""
+    found, length = [], np.array([len(m) for m in marks])
+    for size in np.unique(length):
+        own, longer = np.flatnonzero(length == size), np.flatnonzero(length == 2 * size)
+        at = np.append(own, longer)
+        names, members = np.unique(group[at], return_counts=True)
+        if len(names) < 2:
+            continue
+        bits = np.frombuffer(b"".join(marks[i] for i in own), np.uint64).reshape(len(own), -1)
+        if len(longer):
+            bits = np.concatenate([bits, halved(np.frombuffer(b"".join(marks[i] for i in longer), np.uint64).reshape(len(longer), -1))])
+        # Every pair has a member outside the largest group.
+        for i in np.flatnonzero(group[at] != names[members.argmax()]):
+            upto = len(at) if i < len(own) else len(own)
+            rest = np.flatnonzero((group[at[:upto]] != group[at[i]]) & may_match(np.int64(0), n[at[i]], n[at[:upto]], percent))
+            differ = differing(bits[i], bits[rest])
+            near = np.flatnonzero(may_match(differ, n[at[i]], n[at[rest]], percent))
+            if closest and len(near):
+                near = near[[np.argmin(differ[near] / n[at[rest[near]]])]]
+            found += [(min(rep[at[i]], x), max(rep[at[i]], x)) for x in rep[at[rest[near]]]]
+    return found
+
+
+def listed_pairs(lists: DataFrame, classes: DataFrame, grouped: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """``a, b``: classes of different groups that share a list and may be similar enough.
+
+    ``lists`` has the members (``key, rep``), ``classes`` their sizes and marks and ``grouped`` the groups found so far.
     """
     classes = classes.join(grouped, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    listed = lists.select("key", "rep").join(classes.select("rep", "component"), "rep")
-    largest = listed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.max(F.struct("n", "component")).alias("_l"))
-    # A class goes with the largest group that it shares a list with.
-    areas = listed.join(largest, "key").groupBy("rep").agg(F.max("_l")["component"].alias("area"))
-    # That group and the classes around it have tiles of their own, since tiles of one group never meet each other.
-    # So have sets of different size, since they can't be similar.
-    kind = ["area", "inside", "band"]
-    members = classes.join(areas, "rep").withColumns({
-        "inside": F.col("component") == F.col("area"), "band": F.floor(4 * F.log("n_shingles"))})
-    sizes = members.groupBy(*kind).agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_tiles"))
-    members = members.join(sizes, kind).withColumn(
-        "tile", F.xxhash64(*kind, F.pmod(F.xxhash64("rep"), "_tiles"))).drop(*kind, "_tiles").checkpoint()
-
-    # A tile is in a list with one group or with several; one group alone has nothing to compare.
-    held = lists.select("key", "rep").join(members.select("rep", "tile", "component", "n_shingles"), "rep").groupBy("key", "tile").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most")).checkpoint()
-    a, b = held.toDF("key", "ta", "la", "ha", "fa", "ma"), held.toDF("key", "tb", "lb", "hb", "fb", "mb")
-    percent = round(100 * verify.similarity)
-    sized = (100 * F.col("ma") >= percent * F.col("fb")) & (100 * F.col("mb") >= percent * F.col("fa"))
-    met = a.join(b, "key").where((F.col("ta") <= F.col("tb")) & (F.least("la", "lb") < F.greatest("ha", "hb")) & sized).select("ta", "tb").distinct()
-    sides = met.withColumn("tile", F.explode(F.array_distinct(F.array("ta", "tb")))).checkpoint()
-
-    def compared(rows: DataFrame, retained: int, percent: int) -> DataFrame:
-        shards = 1 + (rows.agg(F.sum(F.length("hashes"))).first()[0] or 0) // (8 * SHARD_SHINGLES)
-        return rows.withColumn("_shard", F.pmod(F.xxhash64("ta", "tb"), F.lit(shards))).groupBy("_shard").applyInArrow(
-            _compare(retained, percent), "ta bigint, tb bigint, tile bigint, rep bigint, component bigint, joined bigint").checkpoint()
-
-    @F.arrow_udf("binary")
-    def packed(sketch: pa.Array) -> pa.Array:
-        return pa.array([np.array(s.values, np.int64).tobytes() for s in sketch], pa.binary())
-
-    columns = ["ta", "tb", "tile", "rep", "component", "hashes"]
-    sketched = members.select("tile", "rep", "component", packed("sketch").alias("hashes"))
-    likely = compared(sides.join(sketched, "tile").select(columns), RETAINED, round(100 * (verify.similarity - ESTIMATE_ERROR)))
-    full = likely.drop("joined").join(verify.sets(likely), "rep").select(columns)
-    return compared(full, 1 << 62, percent).select(F.col("component").alias("a"), F.col("joined").alias("b")).distinct()
+    held = lists.select("key", "rep").join(classes.select("rep", "component", "n_shingles"), "rep")
+    open_lists = held.groupBy("key").agg(
+        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_sum")).where(
+        "_low < _high").select("key", F.least("_n", F.ceil(F.col("_sum") / TILE_SHINGLES)).alias("_tiles"), "_sum").checkpoint()
+    shards = 1 + (open_lists.agg(F.sum(F.col("_sum") * F.col("_tiles"))).first()[0] or 0) // SHARD_SHINGLES
+    # Each tile of a list meets every other, so a member is sent once for each tile.
+    own, other = F.pmod(F.xxhash64("rep"), "_tiles"), F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    members = lists.select("key", "rep").join(open_lists, "key").select("key", "rep", own.alias("_own"), other.alias("_other")).select(
+        "key", "rep", F.least("_own", "_other").alias("ta"), F.greatest("_own", "_other").alias("tb"))
+
+    def compare(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("key", "ascending"), ("ta", "ascending"), ("tb", "ascending")]).combine_chunks()
+        key, ta, tb, rep, group, n = (shard[c].to_numpy() for c in ("key", "ta", "tb", "rep", "component", "n_shingles"))
+        marks, found = shard["marks"].to_pylist(), set()
+        borders = np.flatnonzero((key[1:] != key[:-1]) | (ta[1:] != ta[:-1]) | (tb[1:] != tb[:-1])) + 1
+        for start, end in zip(np.append(0, borders), np.append(borders, len(key))):
+            found.update(near_pairs(rep[start:end], group[start:end], n[start:end], marks[start:end], percent, closest))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return members.join(classes.select("rep", "component", "n_shingles", "marks"), "rep").withColumn(
+        "_shard", F.pmod(F.xxhash64("key", "ta", "tb"), F.lit(shards))).groupBy("_shard").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -252,23 +269,26 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     sketched = sketches(docs, size).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
     classes = sketched.where("n_shingles > 0").groupBy(*same).agg(
-        F.min(F.struct("row", "sketch")).alias("_first"), F.min("doc_id").alias("first_id")).select(
-        *same, "first_id", F.col("_first.row").alias("rep"), F.col("_first.sketch").alias("sketch")).checkpoint()
+        F.min(F.struct("row", "sketch", "marks")).alias("_first"), F.min("doc_id").alias("first_id")).select(
+        *same, "first_id", F.col("_first.row").alias("rep"), "_first.sketch", "_first.marks").checkpoint()
     postings = inverted_lists(classes, similarity).checkpoint()
     # The original of many edited copies shares most of its values, so it heads their lists.
     heads = postings.groupBy("key").agg(F.max(F.struct("shared", F.bitwise_not("rep").alias("rep"))).alias("_h"), F.count(F.lit(1)).alias("n"))
     lists = postings.join(heads.where("n > 1").select("key", F.bitwise_not("_h.rep").alias("head")), "key").checkpoint()
-    listed = classes.join(lists.select("rep").distinct(), "rep").select("rep", "n_shingles", "sketch").checkpoint()
+    listed = classes.join(lists.select("rep").distinct(), "rep").select("rep", "n_shingles", "marks").checkpoint()
     verify = Verifier(docs, sketched, listed, size, similarity)
 
     # Each class is first compared with the head of most of its lists.
     most = Window.partitionBy("rep").orderBy(F.desc("n"), "head")
     heads = lists.where("rep != head").groupBy("rep", "head").agg(F.count(F.lit(1)).alias("n"))
-    links = verify.links(heads.withColumn("_r", F.row_number().over(most)).where("_r = 1").select(F.col("head").alias("a"), F.col("rep").alias("b")))
-    grouped = components(links).withColumnRenamed("node", "rep")
-
-    # Then members of different groups.
-    found = components(links.union(tiled_links(lists, listed, grouped, verify))).toDF("rep", "component")
+    links = verify.links(verify.likely(
+        heads.withColumn("_r", F.row_number().over(most)).where("_r = 1").select(F.col("head").alias("a"), F.col("rep").alias("b"))))
+    found = components(links).toDF("rep", "component")
+
+    # Then members of different groups: the likeliest pair of each, which leaves few groups to join, and then all.
+    for closest in (True, False):
+        links = links.union(verify.links(listed_pairs(lists, listed, found, verify.percent, closest)))
+        found = components(links).toDF("rep", "component")
     classes = classes.select(*same, "rep", "first_id").join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     first = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(first, "component").select(*same, "component_id")

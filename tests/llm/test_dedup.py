@@ -117,6 +117,26 @@ def test_overlaps_within_the_smallest_values(retained):
         assert (both, size) == (np.isin(smallest, np.intersect1d(one, other)).sum(), len(smallest))
 
 
+def test_marks_rule_out_no_similar_pair_and_few_others_remain():
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in (1, 3, 30, 130, 500):  # sizes on both sides of a power of two
+        original = rng.integers(-1 << 62, 1 << 62, n)
+        for share in np.linspace(0, 0.3, 30):
+            kept = original[rng.random(n) >= share]
+            sets.append(np.unique(np.append(kept, rng.integers(-1 << 62, 1 << 62, max(1, int(share * n))))))
+    sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets)) // 2
+    similarity = {}
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j]:
+                both = len(np.intersect1d(a, sets[j]))
+                similarity[j, i] = both / (len(a) + len(sets[j]) - both)
+    found = {(int(a), int(b)) for a, b in near_dedup.near_pairs(np.arange(len(sets)), group, sizes, [near_dedup.marks(s) for s in sets], 80, False)}
+    assert {pair for pair, s in similarity.items() if s >= 0.8} <= found
+    assert not [pair for pair in found if similarity[pair] < 0.7 and sizes[pair[0]] > 100]
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 102), (102, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in components(links).collect()}
