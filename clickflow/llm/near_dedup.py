@@ -46,6 +46,10 @@ MOST_MARKS = 17
 # A longer list is compared in tiles of so many shingles, two at a time; a task has lists of so many shingles in all, on average.
 TILE_SHINGLES = 1 << 20
 SHARD_SHINGLES = 1 << 24
+# A member of a list first gets so many of its likeliest pairs; lists where one has more are compared again.
+LIKELIEST = 8
+# So many members of lists go to where the marks are; for more of them, marks are shuffled.
+FEW_MEMBERS = 50_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -200,8 +204,11 @@ class Verifier:
         return likely.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b").checkpoint()
 
 
-def near_pairs(rep: np.ndarray, group: np.ndarray, n: np.ndarray, marks: list[bytes], percent: int, closest: bool) -> list[tuple[int, int]]:
-    """Pairs of ``rep`` in different groups that marks don't rule out; with ``closest`` only the likeliest of each member."""
+def near_pairs(rep: np.ndarray, group: np.ndarray, n: np.ndarray, marks: list[bytes], percent: int, most: int) -> list[tuple[int, int]]:
+    """Pairs of ``rep`` in different groups that marks don't rule out.
+
+    If ``most`` is not 0, each member gets only so many of its likeliest pairs; one that has more is also paired with itself.
+    """
     found, length = [], np.array([len(m) for m in marks])
     for size in np.unique(length):
         own, longer = np.flatnonzero(length == size), np.flatnonzero(length == 2 * size)
@@ -218,27 +225,34 @@ def near_pairs(rep: np.ndarray, group: np.ndarray, n: np.ndarray, marks: list[by
             rest = np.flatnonzero((group[at[:upto]] != group[at[i]]) & may_match(np.int64(0), n[at[i]], n[at[:upto]], percent))
             differ = differing(bits[i], bits[rest])
             near = np.flatnonzero(may_match(differ, n[at[i]], n[at[rest]], percent))
-            if closest and len(near):
-                near = near[[np.argmin(differ[near] / n[at[rest[near]]])]]
+            if most and len(near) > most:
+                near = near[np.argsort(differ[near] / n[at[rest[near]]], kind="stable")[:most]]
+                found.append((rep[at[i]], rep[at[i]]))
             found += [(min(rep[at[i]], x), max(rep[at[i]], x)) for x in rep[at[rest[near]]]]
     return found
 
 
-def listed_pairs(lists: DataFrame, classes: DataFrame, grouped: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """``a, b``: classes of different groups that share a list and may be similar enough.
+def listed_pairs(lists: DataFrame, classes: DataFrame, grouped: DataFrame, percent: int, most: int) -> DataFrame:
+    """``a, b, key``: classes of different groups that share a list and may be similar enough.
 
     ``lists`` has the members (``key, rep``), ``classes`` their sizes and marks and ``grouped`` the groups found so far.
+    If ``most`` is not 0, members get only so many pairs in a list; ``key`` names the lists that have more, in rows of their own.
     """
-    classes = classes.join(grouped, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    held = lists.select("key", "rep").join(classes.select("rep", "component", "n_shingles"), "rep")
-    open_lists = held.groupBy("key").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_sum")).where(
-        "_low < _high").select("key", F.least("_n", F.ceil(F.col("_sum") / TILE_SHINGLES)).alias("_tiles"), "_sum").checkpoint()
-    shards = 1 + (open_lists.agg(F.sum(F.col("_sum") * F.col("_tiles"))).first()[0] or 0) // SHARD_SHINGLES
+    sizes = classes.select("rep", "n_shingles").join(grouped, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    listed = Window.partitionBy("key")
+    by_size = listed.orderBy("n_shingles")
+    held = lists.select("key", "rep").join(sizes, "rep").withColumns({
+        "_less": F.lag("n_shingles").over(by_size), "_more": F.lead("n_shingles").over(by_size),
+        "_open": F.min("component").over(listed) < F.max("component").over(listed),
+        "_tiles": F.least(F.count(F.lit(1)).over(listed), F.ceil(F.sum("n_shingles").over(listed) / TILE_SHINGLES))})
+    # A member needs another of about its size, and the next smaller or larger one is the nearest.
+    sized = (100 * F.col("_less") >= percent * F.col("n_shingles")) | (100 * F.col("n_shingles") >= percent * F.col("_more"))
+    held = held.where(F.col("_open") & sized).select("key", "rep", "component", "n_shingles", "_tiles").checkpoint()
+    shards = 1 + (held.agg(F.sum(F.col("n_shingles") * F.col("_tiles"))).first()[0] or 0) // SHARD_SHINGLES
     # Each tile of a list meets every other, so a member is sent once for each tile.
     own, other = F.pmod(F.xxhash64("rep"), "_tiles"), F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    members = lists.select("key", "rep").join(open_lists, "key").select("key", "rep", own.alias("_own"), other.alias("_other")).select(
-        "key", "rep", F.least("_own", "_other").alias("ta"), F.greatest("_own", "_other").alias("tb"))
+    members = held.select("key", "rep", "component", "n_shingles", own.alias("_own"), other.alias("_other")).select(
+        "key", "rep", "component", "n_shingles", F.least("_own", "_other").alias("ta"), F.greatest("_own", "_other").alias("tb"))
 
     def compare(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("key", "ascending"), ("ta", "ascending"), ("tb", "ascending")]).combine_chunks()
@@ -246,12 +260,14 @@ def listed_pairs(lists: DataFrame, classes: DataFrame, grouped: DataFrame, perce
         marks, found = shard["marks"].to_pylist(), set()
         borders = np.flatnonzero((key[1:] != key[:-1]) | (ta[1:] != ta[:-1]) | (tb[1:] != tb[:-1])) + 1
         for start, end in zip(np.append(0, borders), np.append(borders, len(key))):
-            found.update(near_pairs(rep[start:end], group[start:end], n[start:end], marks[start:end], percent, closest))
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            pairs = near_pairs(rep[start:end], group[start:end], n[start:end], marks[start:end], percent, most)
+            found.update((a, b, None) if a != b else (None, None, key[start]) for a, b in pairs)
+        a, b, more = zip(*found) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "key": pa.array(more, pa.int64())})
 
-    return members.join(classes.select("rep", "component", "n_shingles", "marks"), "rep").withColumn(
-        "_shard", F.pmod(F.xxhash64("key", "ta", "tb"), F.lit(shards))).groupBy("_shard").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return bounded_broadcast(members, FEW_MEMBERS)[0].join(classes.select("rep", "marks"), "rep").withColumn(
+        "_shard", F.pmod(F.xxhash64("key", "ta", "tb"), F.lit(shards))).groupBy("_shard").applyInArrow(
+        compare, "a bigint, b bigint, key bigint").distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -285,10 +301,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
         heads.withColumn("_r", F.row_number().over(most)).where("_r = 1").select(F.col("head").alias("a"), F.col("rep").alias("b"))))
     found = components(links).toDF("rep", "component")
 
-    # Then members of different groups: the likeliest pair of each, which leaves few groups to join, and then all.
-    for closest in (True, False):
-        links = links.union(verify.links(listed_pairs(lists, listed, found, verify.percent, closest)))
+    # Then members of different groups: the likeliest pairs of each, and all pairs of the lists that have more.
+    for likeliest in (LIKELIEST, 0):
+        pairs = listed_pairs(lists, listed, found, verify.percent, likeliest)
+        links = links.union(verify.links(pairs.where("key is null").select("a", "b")))
         found = components(links).toDF("rep", "component")
+        more = pairs.where("key is not null").select("key")
+        if more.isEmpty():
+            break
+        lists = lists.join(bounded_broadcast(more)[0], "key", "left_semi")
     classes = classes.select(*same, "rep", "first_id").join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     first = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(first, "component").select(*same, "component_id")

@@ -137,6 +137,34 @@ def test_marks_rule_out_no_similar_pair_and_few_others_remain():
     assert not [pair for pair in found if similarity[pair] < 0.7 and sizes[pair[0]] > 100]
 
 
+def test_members_with_more_than_their_likeliest_pairs_are_named():
+    original = np.random.default_rng(5).integers(-1 << 62, 1 << 62, 200)
+    sets = [np.unique(original[i:]) for i in (0, 1, 5, 9)]  # each differs from the first by so many
+    rest = np.arange(4), np.arange(4), np.array([len(s) for s in sets]), [near_dedup.marks(s) for s in sets], 80
+    everything = {(a, b) for b in range(4) for a in range(b)}
+    assert set(near_dedup.near_pairs(*rest, 0)) == set(near_dedup.near_pairs(*rest, 3)) == everything
+    few = set(near_dedup.near_pairs(*rest, 1))
+    assert {(a, a) for a in range(1, 3)} <= few and (0, 1) in few and (0, 3) not in few
+
+
+def test_lists_with_more_pairs_are_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LIKELIEST", 1)
+    rng, docs = np.random.default_rng(7), []
+    for i in range(40):  # made up for the test: each text has other words changed
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.choice(200, 4 + i % 8, replace=False):
+            words[at] = f"x{i}-{at}"
+        docs.append((i, " ".join(words)))
+    sets = [{*zip(t.split(), t.split()[1:])} for _, t in docs]
+    group = list(range(40))
+    links = [(a, b) for b in range(40) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), 2).collect()
+    assert [r.component_id for r in sorted(found)] == group and 1 < len(set(group)) < 40
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 102), (102, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in components(links).collect()}
