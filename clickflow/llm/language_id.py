@@ -44,9 +44,12 @@ BLOCK_BYTES = 8 << 20
 COVERED = 0.998
 SHARPNESS = (1.0, 2.0, 5.0, 10.0, 20.0, 50.0)
 UNKNOWN = "und"
-# Characters read at once, and sequences of a language counted before they are passed on; both bound a worker's memory.
+# Most characters of a text and of short texts together that are read at once, and sequences of a language counted before they are passed on; both bound a worker's memory.
 SLICE = 1 << 18
+RUN = 1 << 16
 COUNTED = 1 << 18
+# Rows whose texts a worker holds as Python strings at once.
+ROWS_AT_ONCE = 1000
 
 
 def _letters() -> np.ndarray:
@@ -99,15 +102,15 @@ def second_halves(sizes: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: list[str], size: int = SLICE) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """All texts in runs of up to ``size`` characters, with the position in ``texts`` that each part belongs to.
+    """All texts in runs of up to ``RUN`` characters, with the position in ``texts`` that each part belongs to.
 
-    A longer text is cut into parts of ``size`` characters, which are read like texts of their own.
+    A longer text is a run of its own; one of over ``size`` characters is cut into parts of so many, which are read like texts of their own.
     """
     owners, run, total = [], [], 0
     for i, text in enumerate(texts):
         for at in range(0, max(1, len(text)), size):
             part = text[at:at + size]
-            if total + len(part) > size and run:
+            if total + len(part) > min(size, RUN) and run:
                 yield np.array(owners), run
                 owners, run, total = [], [], 0
             owners.append(i)
@@ -117,6 +120,13 @@ def slices(texts: list[str], size: int = SLICE) -> Iterator[tuple[np.ndarray, li
         yield np.array(owners), run
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], size: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``size``."""
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.slice(at, size)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     unique, inverse = np.unique(keys, return_inverse=True)
     return unique, np.bincount(inverse, counts, len(unique)).astype(np.int64)
@@ -131,7 +141,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([lang] * len(keys), pa.string()), pa.array([late] * len(keys), pa.bool_()), pa.array(keys.view(np.int64)), pa.array(counts)],
             ["lang", "late", "gram", "n"])
 
-    for batch in batches:
+    for batch in few_rows(batches):
         langs = np.array(batch["lang"].to_pylist(), object)
         for lang in dict.fromkeys(langs):
             texts = batch["text"].filter(pa.array(langs == lang)).to_pylist()
@@ -248,7 +258,7 @@ class LanguageModel:
 
     def found(self, texts: pa.Array) -> pa.Array:
         """``FOUND`` of each text."""
-        found = [x for at in range(0, len(texts), 1000) for x in self.predict(texts.slice(at, 1000).to_pylist())]
+        found = [x for at in range(0, len(texts), ROWS_AT_ONCE) for x in self.predict(texts.slice(at, ROWS_AT_ONCE).to_pylist())]
         lang, score, rejected = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
                                           ["lang_pred", "score", "rejected"])
@@ -384,7 +394,7 @@ def recognised(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     lang, gram = lang[order], gram[order]
     langs = sorted(set(lang))
     model, early, late = (LanguageModel.of(langs, lang, gram, table[kind].to_numpy()[order]) for kind in ("n", "early", "late"))
-    fits = rows.mapInArrow(lambda batches: (early.fits(late, batch) for batch in batches), FITS_SCHEMA)
+    fits = rows.mapInArrow(lambda batches: (early.fits(late, batch) for batch in few_rows(batches)), FITS_SCHEMA)
     model.usual, model.reach, model.sharpness = calibration(fits, len(langs))
 
     @F.arrow_udf(FOUND)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,15 @@ def test_rare_sequences_count_when_a_worker_cannot_hold_all(spark, small_dir, od
     assert [sorted(map(str, f(docs).collect())) for f in (identified_languages, with_known_language)] == held
 
 
+def test_few_texts_are_held_at_once():
+    rows = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(2500)]})
+    parts = list(language_id.few_rows(iter([rows, rows.slice(0, 0), rows.slice(0, 3)])))
+    assert [len(p) for p in parts] == [1000, 1000, 500, 3]
+    assert [t for p in parts for t in p["text"].to_pylist()] == [str(i) for i in [*range(2500), *range(3)]]
+    runs = [run for _, run in slices(["a" * 1000] * 200 + ["b" * 200_000])]
+    assert sum(map(len, runs)) == 201 and all(sum(map(len, run)) <= language_id.RUN for run in runs[:-1]) and runs[-1] == ["b" * 200_000]
+
+
 def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     found = {r.doc_id: r.lang_pred for r in identified_languages(odd_docs).collect()}
     for r in odd_docs.collect():
